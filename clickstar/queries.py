@@ -10,9 +10,25 @@ the range shuffle that gap-free numbering needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from clickstar.plans import deliveries, ingest, insights, quality, warehouse
+from pyspark.sql import functions as F
+
+from clickstar.plans import (
+    deliveries,
+    evaluation,
+    features,
+    incremental,
+    ingest,
+    insights,
+    lifecycle,
+    models,
+    quality,
+    refresh,
+    warehouse,
+)
+from clickstar.session import run_dir
+from clickstar.streaming import jobs as streaming
 from clickstar.plans.warehouse import Star
+from clickstar.sources import sinks
 from clickstar.sources.exports import (
     read_export_manifest,
     read_session_exports,
@@ -278,3 +294,260 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_by_export_day(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered rows and label rate per UTC export date."""
     return deliveries.conversion_by_export_day(_exports(spark, folder))
+
+
+# Model inputs --------------------------------------------------------------
+
+
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The star flattened into one model-input row per fully keyed session."""
+    return features.feature_table(_star(spark, folder, with_ids=True))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact per-class 80/20 holdout of the model rows."""
+    return lifecycle.split_rows(spark, folder).select("session_id", "converted", "is_test")
+
+
+def training_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and test sizes and the positive rate."""
+    return features.training_summary(lifecycle.split_rows(spark, folder))
+
+
+def standardize_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaler mean and population deviation per numeric input, fitted on all model rows."""
+    return features.scaler_parameters(lifecycle.model_rows(spark, folder))
+
+
+def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot slots of every observed category, fitted on all model rows."""
+    return features.one_hot_categories(lifecycle.model_rows(spark, folder))
+
+
+def feature_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Name of each position of the assembled vector."""
+    rows = lifecycle.model_rows(spark, folder)
+    return features.feature_names(features.scaler_parameters(rows), features.one_hot_categories(rows))
+
+
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardised numbers then one-hot indicators, per model row."""
+    rows = lifecycle.model_rows(spark, folder)
+    prep = features.fit_preprocessing(rows)
+    out = prep.model(rows).transform(rows).select("session_id", "features", "converted")
+    return features.vector_as_array(out)
+
+
+def _full_fit(spark: SparkSession, folder: str):
+    rows = lifecycle.model_rows(spark, folder)
+    return models.fit_models(rows)
+
+
+def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the L2 logistic regression fitted on all model rows."""
+    fitted = _full_fit(spark, folder)
+    return spark.createDataFrame(models.coefficients(fitted), "feature string, coefficient double")
+
+
+def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 largest absolute logistic coefficients."""
+    coefs = train_logistic_regression(spark, folder).where(F.col("feature") != "(intercept)")
+    return lifecycle.top_k(coefs.select("feature", F.abs("coefficient").alias("abs_coefficient")), "abs_coefficient")
+
+
+def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised impurity importance per feature of the forest fitted on all model rows."""
+    fitted = _full_fit(spark, folder)
+    return spark.createDataFrame(models.importances(fitted), "feature string, importance double")
+
+
+def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 most important forest features."""
+    return lifecycle.top_k(train_random_forest(spark, folder), "importance")
+
+
+def class_weighted_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression with balanced class weights on all model rows."""
+    rows = lifecycle.model_rows(spark, folder)
+    return models.class_weighted_coefficients(rows)
+
+
+# Training, evaluation and scoring -------------------------------------------
+
+
+def train_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save both models on the training rows; return the training summary."""
+    return lifecycle.training_run(spark, folder).summary
+
+
+def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC, precision, recall and F1 per reloaded model on the test rows."""
+    run = lifecycle.training_run(spark, folder)
+    tables = lifecycle.evaluate(run)
+    lifecycle.merge_metrics(spark, run.metrics_path, tables["metrics"])
+    return tables["metrics"]
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows scored and largest score difference between in-memory and reloaded models."""
+    run = lifecycle.training_run(spark, folder)
+    return models.roundtrip_report(run.fitted, run.model_dir, lifecycle.model_rows(spark, folder))
+
+
+def merge_metrics_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge a fresh evaluation into the stored metrics document."""
+    run = lifecycle.training_run(spark, folder)
+    path = f"{run.model_dir}/../stored_metrics.json"
+    sinks.write_metrics(lifecycle.read_prior(spark, folder), path)
+    fresh = lifecycle.evaluate(run)["metrics"]
+    return lifecycle.merge_metrics(spark, path, fresh)
+
+
+def score_new_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' probability and prediction per scoring request."""
+    run = lifecycle.training_run(spark, folder)
+    return lifecycle.score_requests(lifecycle.read_scoring(spark, folder), models.load_models(run.model_dir))
+
+
+def unseen_scoring_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring category values that never occur in the model rows."""
+    known = features.one_hot_categories(lifecycle.model_rows(spark, folder))
+    return lifecycle.unseen_categories(lifecycle.read_scoring(spark, folder), known)
+
+
+def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """k-fold cross-validation over a small grid for both classifiers."""
+    return models.cross_validate(lifecycle.model_rows(spark, folder))
+
+
+# Evaluation on stand-in scores ---------------------------------------------
+
+
+def _stand_in(spark: SparkSession, folder: str, which: str = "page_value_score") -> DataFrame:
+    rows = evaluation.stand_in_scores(lifecycle.model_rows(spark, folder))
+    return rows.select(F.lit(which).alias("model"), "session_id", "actual", F.col(which).alias("score"))
+
+
+def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in score and its 0/1 prediction per model row."""
+    scored = _stand_in(spark, folder)
+    return evaluation.apply_threshold(scored).select("session_id", "actual", "score", "predicted")
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of the stand-in score."""
+    return evaluation.roc_auc(_stand_in(spark, folder)).select("positives", "negatives", "auc")
+
+
+def precision_recall_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts and class-1 metrics of the stand-in score."""
+    return evaluation.precision_recall_f1(_stand_in(spark, folder))
+
+
+def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC points of the stand-in score."""
+    return evaluation.roc_curve(_stand_in(spark, folder)).select("threshold", "fpr", "tpr")
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """All four confusion cells of the stand-in score."""
+    return evaluation.confusion_matrix(_stand_in(spark, folder))
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of the two stand-in scores on the same rows."""
+    scored = _stand_in(spark, folder, "page_value_score").unionByName(
+        _stand_in(spark, folder, "exit_rate_score")
+    )
+    return evaluation.compare_models(scored)
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of the stand-in score at 21 thresholds."""
+    return evaluation.threshold_sweep(_stand_in(spark, folder))
+
+
+def calibrate_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Isotonic calibration of the stand-in score."""
+    return evaluation.calibrate_probabilities(_stand_in(spark, folder))
+
+
+# Warehouse refresh, export and incremental load -----------------------------
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh into a new run folder; returns the integrity report."""
+    _, report = refresh.build_warehouse(_exports(spark, folder), run_dir(spark, "warehouse"))
+    return report
+
+
+def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five marts as CSV files; returns rows written per mart."""
+    star = _star(spark, folder)
+    marts = {name: warehouse.build_mart(star, name) for name in warehouse.MARTS}
+    return refresh.export_marts(marts, run_dir(spark, "marts"))
+
+
+def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every landed file to a current-sessions table; returns the table."""
+    loader = incremental.IncrementalSessionLoad(spark, run_dir(spark, "current-sessions"))
+    return loader.run(_exports(spark, folder))
+
+
+# Streaming -----------------------------------------------------------------
+
+_INGEST_COLUMNS = [
+    "export_file", "line_no", "exported_at", "session_key", "session_start", "page_values", "month",
+    "traffic_type", "weekend", "revenue",
+]
+
+
+def _ingested_lines(spark: SparkSession, folder: str) -> tuple[streaming.SessionIngestStream, str]:
+    base = run_dir(spark, "stream")
+    job = streaming.SessionIngestStream(f"{base}/raw", f"{base}/checkpoints/ingest")
+    job.start(streaming.read_export_stream(spark, table_path(folder, "session_exports"))).awaitTermination()
+    return job, base
+
+
+def stream_session_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landed rows into the raw sink, each distinct line once."""
+    job, _ = _ingested_lines(spark, folder)
+    return job.table(spark).select(*_INGEST_COLUMNS)
+
+
+def _stream_aggregate(spark: SparkSession, folder: str, parts) -> DataFrame:
+    job, base = _ingested_lines(spark, folder)
+    schema = job.table(spark).schema
+    lines = streaming.read_lines_stream(spark, job.sink, schema)
+    keyed, keys, measures, finish = parts(lines)
+    result = f"{base}/result"
+    streaming.running_aggregate(keyed, keys, measures, result, f"{base}/checkpoints/aggregate", finish).awaitTermination()
+    return spark.read.parquet(result)
+
+
+def stream_conversion_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Running conversion per month label over the streamed lines."""
+    return _stream_aggregate(spark, folder, streaming.conversion_by_month_parts)
+
+
+def stream_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and conversions per session-start day over the streamed lines."""
+    return _stream_aggregate(spark, folder, streaming.daily_sessions_parts)
+
+
+def stream_windowed_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly conversion windows closed by a watermark over the streamed lines."""
+    job, base = _ingested_lines(spark, folder)
+    lines = streaming.read_lines_stream(spark, job.sink, job.table(spark).schema)
+    result = f"{base}/windows"
+    streaming.windowed_conversion(lines, result, f"{base}/checkpoints/windows").awaitTermination()
+    return spark.read.parquet(result)
+
+
+def stream_score_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Score streamed scoring requests with the saved models, once each."""
+    run = lifecycle.training_run(spark, folder)
+    base = run_dir(spark, "stream-scores")
+    job = streaming.ScoreStream(models.load_models(run.model_dir), f"{base}/scores", f"{base}/checkpoint")
+    job.start(streaming.read_scoring_stream(spark, table_path(folder, "scoring_sessions"))).awaitTermination()
+    return spark.read.parquet(f"{base}/scores")

@@ -450,12 +450,162 @@ UNION ALL SELECT 'mart_behavior_summary', count(*) FROM ({BEHAVIOUR_MART})""",
 )
 
 
+FEATURES_CTE = STAR_CTE + """,
+feature_table AS (
+  SELECT f.session_id, f.administrative, f.administrative_duration, f.informational, f.informational_duration,
+    f.product_related, f.product_related_duration, f.bounce_rates, f.exit_rates, f.page_values, f.special_day,
+    CAST(f.total_pageviews AS DOUBLE) AS total_pageviews, f.total_duration, f.avg_duration_per_page,
+    dv.operating_systems, dv.browser, g.region, t.traffic_type, v.visitor_type, d.month_name, d.is_weekend,
+    f.converted
+  FROM fct_sessions f
+  JOIN dim_date d USING (date_id) JOIN dim_visitor v USING (visitor_id) JOIN dim_device dv USING (device_id)
+  JOIN dim_geo g USING (geo_id) JOIN dim_traffic t USING (traffic_id)
+),
+model_rows AS (
+  SELECT * FROM feature_table
+  WHERE converted IN (0, 1) AND administrative IS NOT NULL AND administrative_duration IS NOT NULL
+    AND informational IS NOT NULL AND informational_duration IS NOT NULL AND product_related IS NOT NULL
+    AND product_related_duration IS NOT NULL AND bounce_rates IS NOT NULL AND exit_rates IS NOT NULL
+    AND page_values IS NOT NULL AND special_day IS NOT NULL AND total_pageviews IS NOT NULL
+    AND total_duration IS NOT NULL AND avg_duration_per_page IS NOT NULL
+),
+scores AS (
+  SELECT session_id, converted AS actual,
+    round(greatest(page_values, 0) / (greatest(page_values, 0) + 20), 2) AS score,
+    round(1 - 5 * least(greatest(exit_rates, 0), 0.2), 2) AS exit_score
+  FROM model_rows
+)"""
+
+_NUMERIC = ["administrative", "administrative_duration", "informational", "informational_duration",
+            "product_related", "product_related_duration", "bounce_rates", "exit_rates", "page_values",
+            "special_day", "total_pageviews", "total_duration", "avg_duration_per_page"]
+
+FEATURE_TABLE = _with(FEATURES_CTE, "SELECT * FROM feature_table")
+
+TRAINING_SUMMARY = _with(
+    FEATURES_CTE,
+    """SELECT CAST(count(*) - ceil(count(*) / 5.0) AS BIGINT) AS train_rows,
+  CAST(ceil(count(*) / 5.0) AS BIGINT) AS test_rows, avg(CAST(converted AS DOUBLE)) AS positive_rate
+FROM model_rows""",
+)
+
+STANDARDIZE_NUMERIC = _with(
+    FEATURES_CTE,
+    " UNION ALL ".join(
+        f"SELECT {i} AS position, '{c}' AS feature, avg({c}) AS mean, "
+        f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM model_rows"
+        for i, c in enumerate(_NUMERIC)
+    ),
+)
+
+_CATEGORY_VALUES = f"""{FEATURES_CTE},
+cats AS (
+  SELECT DISTINCT 0 AS col_pos, 'operating_systems' AS "column", CAST(operating_systems AS BIGINT) AS num, CAST(operating_systems AS VARCHAR) AS category FROM model_rows WHERE operating_systems IS NOT NULL
+  UNION ALL SELECT DISTINCT 1, 'browser', browser, CAST(browser AS VARCHAR) FROM model_rows WHERE browser IS NOT NULL
+  UNION ALL SELECT DISTINCT 2, 'region', region, CAST(region AS VARCHAR) FROM model_rows WHERE region IS NOT NULL
+  UNION ALL SELECT DISTINCT 3, 'traffic_type', traffic_type, CAST(traffic_type AS VARCHAR) FROM model_rows WHERE traffic_type IS NOT NULL
+  UNION ALL SELECT DISTINCT 4, 'visitor_type', NULL, visitor_type FROM model_rows WHERE visitor_type IS NOT NULL
+  UNION ALL SELECT DISTINCT 5, 'month_name', NULL, month_name FROM model_rows WHERE month_name IS NOT NULL
+  UNION ALL SELECT DISTINCT 6, 'is_weekend', CAST(is_weekend AS BIGINT), CASE WHEN is_weekend THEN 'True' ELSE 'False' END FROM model_rows
+),
+slots AS (
+  SELECT "column", category, CAST(12 + row_number() OVER (ORDER BY col_pos, num NULLS LAST, category) AS INTEGER) AS slot FROM cats
+)"""
+
+ONE_HOT_CATEGORIES = _with(_CATEGORY_VALUES, "SELECT * FROM slots")
+
+FEATURE_NAMES = _with(
+    _CATEGORY_VALUES,
+    " UNION ALL ".join(f"SELECT {i} AS position, '{c}' AS feature" for i, c in enumerate(_NUMERIC))
+    + """ UNION ALL SELECT slot, "column" || '_' || category FROM slots""",
+)
+
+APPLY_THRESHOLD = _with(
+    FEATURES_CTE,
+    "SELECT session_id, actual, score, CASE WHEN score >= 0.5 THEN 1 ELSE 0 END AS predicted FROM scores",
+)
+
+_PAIRS_AUC = """SELECT count(*) FILTER (WHERE actual = 1) AS positives, count(*) FILTER (WHERE actual = 0) AS negatives,
+  (SELECT sum(CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0 END * p.c * n.c)
+   FROM (SELECT {col} AS s, count(*) AS c FROM scores WHERE actual = 1 GROUP BY 1) p,
+        (SELECT {col} AS s, count(*) AS c FROM scores WHERE actual = 0 GROUP BY 1) n)
+  / (count(*) FILTER (WHERE actual = 1) * count(*) FILTER (WHERE actual = 0)) AS auc
+FROM scores"""
+
+ROC_AUC = _with(FEATURES_CTE, _PAIRS_AUC.format(col="score"))
+
+_COUNTS = """count(*) FILTER (WHERE {s} >= {t} AND actual = 1) AS tp, count(*) FILTER (WHERE {s} >= {t} AND actual = 0) AS fp,
+  count(*) FILTER (WHERE {s} < {t} AND actual = 1) AS fn, count(*) FILTER (WHERE {s} < {t} AND actual = 0) AS tn"""
+
+_RATES = """tp, fp, fn, tn,
+  coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0.0) AS precision,
+  coalesce(CAST(tp AS DOUBLE) / nullif(tp + fn, 0), 0.0) AS recall,
+  coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1"""
+
+PRECISION_RECALL_F1 = _with(
+    FEATURES_CTE, f"SELECT {_RATES} FROM (SELECT {_COUNTS.format(s='score', t='0.5')} FROM scores)"
+)
+
+CONFUSION_MATRIX = _with(
+    FEATURES_CTE,
+    """SELECT a AS actual, p AS predicted, count(s.session_id) AS n
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(a, p)
+LEFT JOIN scores s ON s.actual = g.a AND (CASE WHEN s.score >= 0.5 THEN 1 ELSE 0 END) = g.p
+GROUP BY a, p""",
+)
+
+ROC_CURVE = _with(
+    FEATURES_CTE,
+    """SELECT CAST('Infinity' AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
+UNION ALL
+SELECT t.score, (SELECT count(*) FROM scores x WHERE x.actual = 0 AND x.score >= t.score) * 1.0 / (SELECT count(*) FROM scores WHERE actual = 0),
+  (SELECT count(*) FROM scores x WHERE x.actual = 1 AND x.score >= t.score) * 1.0 / (SELECT count(*) FROM scores WHERE actual = 1)
+FROM (SELECT DISTINCT score FROM scores) t""",
+)
+
+COMPARE_MODELS = _with(
+    FEATURES_CTE,
+    f"""SELECT 'page_value_score' AS model, ({_PAIRS_AUC.format(col='score').replace('count(*) FILTER (WHERE actual = 1) AS positives, count(*) FILTER (WHERE actual = 0) AS negatives,', '')}) AS roc_auc,
+  precision, recall, f1 FROM (SELECT {_RATES} FROM (SELECT {_COUNTS.format(s='score', t='0.5')} FROM scores))
+UNION ALL
+SELECT 'exit_rate_score', ({_PAIRS_AUC.format(col='exit_score').replace('count(*) FILTER (WHERE actual = 1) AS positives, count(*) FILTER (WHERE actual = 0) AS negatives,', '')}),
+  precision, recall, f1 FROM (SELECT {_RATES} FROM (SELECT {_COUNTS.format(s='exit_score', t='0.5')} FROM scores))""",
+)
+
+THRESHOLD_SWEEP = _with(
+    FEATURES_CTE,
+    f"""SELECT k / 20.0 AS threshold, {_RATES}
+FROM (SELECT k, {_COUNTS.format(s='score', t='k / 20.0')} FROM range(21) r(k), scores GROUP BY k)""",
+)
+
+UNSEEN_SCORING_CATEGORIES = _with(
+    _CATEGORY_VALUES + f""",
+req AS (
+  SELECT CAST(OperatingSystems AS VARCHAR) AS os, CAST(Browser AS VARCHAR) AS br, CAST(Region AS VARCHAR) AS rg,
+    CAST(TrafficType AS VARCHAR) AS tt, CASE WHEN VisitorType = 'NA' THEN NULL ELSE VisitorType END AS vt,
+    CASE WHEN Month = 'NA' THEN NULL ELSE Month END AS mo,
+    CASE WHEN ({_flag('Weekend')}) = 1 THEN 'True' ELSE 'False' END AS wk
+  FROM scoring_sessions
+),
+vals AS (
+  SELECT 'operating_systems' AS "column", os AS value FROM req UNION ALL SELECT 'browser', br FROM req
+  UNION ALL SELECT 'region', rg FROM req UNION ALL SELECT 'traffic_type', tt FROM req
+  UNION ALL SELECT 'visitor_type', vt FROM req UNION ALL SELECT 'month_name', mo FROM req
+  UNION ALL SELECT 'is_weekend', wk FROM req
+)""",
+    """SELECT "column", value, count(*) AS requests FROM vals
+WHERE value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM slots s WHERE s."column" = vals."column" AND s.category = vals.value)
+GROUP BY "column", value""",
+)
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (lower-case constant names)."""
     return {
         name.lower(): value
         for name, value in globals().items()
         if name.isupper() and isinstance(value, str) and not name.endswith("_CTE")
+        and not name.startswith("_")
         and name not in {"SESSION_COLUMNS", "MONTH_MART", "VISITOR_MART", "TRAFFIC_MART",
                          "DEVICE_MART", "BEHAVIOUR_MART"}
     }
