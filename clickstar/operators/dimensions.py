@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.operators.positions import with_positions
@@ -23,13 +23,26 @@ def distinct_members(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).distinct()
 
 
-def surrogate_keys(members: DataFrame, keys: Sequence[str | Column], id_col: str) -> DataFrame:
+# Largest member count numbered with one ordered window in a single task.
+# Larger member sets are numbered by the distributed position operator.
+MAX_SINGLE_TASK_MEMBERS = 100_000
+
+
+def surrogate_keys(members: DataFrame, keys: Sequence[str | Column], id_col: str,
+                   single_task_limit: int = MAX_SINGLE_TASK_MEMBERS) -> DataFrame:
     """Number members 1..K in ascending key order, NULLs last.
 
-    Uses the distributed position operator, so a dimension that grows with
-    the data (junk codes, free text) is never numbered in a single task.
+    The members are cached and counted first. Up to ``single_task_limit``
+    members are numbered with a plain ordered window (one small task); a
+    dimension that grows with the data (junk codes, free text) beyond that
+    goes through the distributed position operator instead.
     """
-    numbered = with_positions(members, keys, id_col)
+    cached = members.cache()
+    order = [F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys]
+    if cached.count() <= single_task_limit:
+        numbered = cached.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    else:
+        numbered = with_positions(cached, order, id_col)
     return numbered.select(id_col, *[c for c in members.columns])
 
 

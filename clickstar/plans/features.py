@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar import schema as S
-from clickstar.operators.positions import with_group_positions, with_positions
+from clickstar.operators.dimensions import surrogate_keys
+from clickstar.operators.positions import with_group_positions
 from clickstar.plans.warehouse import DIMENSIONS, ID_COLUMNS, Star
 
 FEATURE_COLUMNS = ["session_id"] + S.NUMERIC_FEATURES + S.CATEGORICAL_FEATURES + [S.LABEL]
@@ -171,7 +172,7 @@ def one_hot_categories(rows: DataFrame) -> DataFrame:
             category_text(c).alias("category"),
         ).distinct()
         parts = values if parts is None else parts.unionByName(values)
-    slotted = with_positions(parts, ["_col_pos", "_num", "category"], "_slot")
+    slotted = surrogate_keys(parts, ["_col_pos", "_num", "category"], "_slot")
     return slotted.select(
         "column", "category", (F.col("_slot") + len(S.NUMERIC_FEATURES) - 1).cast("int").alias("slot")
     )

@@ -75,6 +75,17 @@ def training_run(spark: SparkSession, folder: str) -> TrainingRun:
     return _RUNS[key]
 
 
+_FULL_FITS: dict[tuple, models.FittedModels] = {}
+
+
+def full_fit(spark: SparkSession, folder: str, which: tuple[str, ...]) -> models.FittedModels:
+    """The named models fitted on all model rows, once per application and folder."""
+    key = (spark.sparkContext.applicationId, folder, which)
+    if key not in _FULL_FITS:
+        _FULL_FITS[key] = models.fit_models(model_rows(spark, folder), which=which)
+    return _FULL_FITS[key]
+
+
 def scored_test_rows(run: TrainingRun, reload: bool = True) -> DataFrame:
     """Test rows scored by each (reloaded) model, stacked with a model column."""
     pipelines = models.load_models(run.model_dir) if reload else run.fitted.pipelines

@@ -86,22 +86,22 @@ def random_forest(max_depth: int = FOREST_MAX_DEPTH) -> RandomForestClassifier:
 
 
 def fit_models(train: DataFrame, max_depth: int = FOREST_MAX_DEPTH,
-               preprocessing: Preprocessing | None = None) -> FittedModels:
-    """Fit preprocessing on ``train`` and both classifiers on the encoded rows.
+               preprocessing: Preprocessing | None = None,
+               which: tuple[str, ...] = MODEL_NAMES) -> FittedModels:
+    """Fit preprocessing on ``train`` and the named classifiers on the encoded rows.
 
-    The encoded training rows are cached once and shared by both fits.
+    The encoded training rows are cached once and shared by the fits.
     """
     prep = preprocessing or fit_preprocessing(train)
     encode = prep.model(train)
     encoded = encode.transform(_labelled(train)).select("features", "_label").cache()
     n_train = encoded.count()
-    lr_model = logistic_regression(n_train).fit(encoded)
-    rf_model = random_forest(max_depth).fit(encoded)
+    estimators = {LOGISTIC: lambda: logistic_regression(n_train), FOREST: lambda: random_forest(max_depth)}
+    pipelines = {}
+    for name in which:
+        fitted = estimators[name]().fit(encoded)
+        pipelines[name] = PipelineModel(stages=list(encode.stages) + [fitted])
     encoded.unpersist()
-    pipelines = {
-        LOGISTIC: PipelineModel(stages=list(encode.stages) + [lr_model]),
-        FOREST: PipelineModel(stages=list(encode.stages) + [rf_model]),
-    }
     return FittedModels(prep, pipelines, n_train)
 
 

@@ -338,14 +338,9 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.vector_as_array(out)
 
 
-def _full_fit(spark: SparkSession, folder: str):
-    rows = lifecycle.model_rows(spark, folder)
-    return models.fit_models(rows)
-
-
 def train_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the L2 logistic regression fitted on all model rows."""
-    fitted = _full_fit(spark, folder)
+    fitted = lifecycle.full_fit(spark, folder, (models.LOGISTIC,))
     return spark.createDataFrame(models.coefficients(fitted), "feature string, coefficient double")
 
 
@@ -357,7 +352,7 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised impurity importance per feature of the forest fitted on all model rows."""
-    fitted = _full_fit(spark, folder)
+    fitted = lifecycle.full_fit(spark, folder, (models.FOREST,))
     return spark.createDataFrame(models.importances(fitted), "feature string, importance double")
 
 

@@ -32,7 +32,7 @@ def odd_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="clickstar-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="clickstar-tests", shuffle_partitions=8, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
