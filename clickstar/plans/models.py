@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar import schema as S
+from clickstar.operators.logistic import fit_model as fit_penalised_logistic
 from clickstar.plans.features import Preprocessing, fit_preprocessing
 
 LOGISTIC = "logistic_regression"
@@ -42,24 +43,35 @@ class FittedModels:
     train_rows: int
 
 
-def _labelled(rows: DataFrame, weight: str | None = None) -> DataFrame:
-    out = rows.withColumn("_label", F.col(S.LABEL).cast("double"))
-    return out
+def _labelled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_label", F.col(S.LABEL).cast("double"))
+
+
+# Inverse penalty strength of the logistic regression: the objective is the
+# summed log loss plus 0.5 / C * |w|^2, intercept unpenalised.
+LOGISTIC_C = 1.0
+
+
+def fit_logistic(encoded: DataFrame, weight_col: str | None = None):
+    """The exact L2 logistic regression on assembled features, as a pipeline stage."""
+    return fit_penalised_logistic(encoded, "features", "_label", weight_col, penalty=1.0 / LOGISTIC_C)
 
 
 def logistic_regression(n_train: int, weight_col: str | None = None) -> LogisticRegression:
-    """L2-penalised logistic regression with inverse penalty 1 on the summed loss.
+    """MLlib's logistic regression with the same penalty, for tuning grids.
 
     MLlib minimises mean loss + regParam/2 |w|^2 (weighted mean when weights
-    are given), so regParam = 1 / (sum of weights) gives 0.5 |w|^2 + summed
-    loss. Features are used as assembled, without MLlib's own rescaling.
+    are given), so regParam = 1 / (C * sum of weights) matches the summed
+    objective. It is a quasi-Newton fit that stops near, not at, the optimum,
+    which is enough to rank settings in cross-validation; the models that are
+    reported and saved come from ``fit_logistic``.
     """
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="_label",
-        maxIter=1000,
-        tol=1e-12,
-        regParam=1.0 / n_train,
+        maxIter=200,
+        tol=1e-6,
+        regParam=1.0 / (LOGISTIC_C * n_train),
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
@@ -71,7 +83,13 @@ def logistic_regression(n_train: int, weight_col: str | None = None) -> Logistic
 
 
 def random_forest(max_depth: int = FOREST_MAX_DEPTH) -> RandomForestClassifier:
-    """200 Gini trees on bootstrap samples, sqrt(features) tried per split."""
+    """200 Gini trees on bootstrap samples, sqrt(features) tried per split.
+
+    Each pass over the rows grows one level of as many trees as fit in
+    ``maxMemoryInMB`` of split statistics, so a larger budget means fewer
+    passes; node ids are cached with the rows so deep levels do not walk
+    every tree from the root again.
+    """
     return RandomForestClassifier(
         featuresCol="features",
         labelCol="_label",
@@ -82,6 +100,9 @@ def random_forest(max_depth: int = FOREST_MAX_DEPTH) -> RandomForestClassifier:
         bootstrap=True,
         maxDepth=max_depth,
         maxBins=32,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
 
 
@@ -96,10 +117,10 @@ def fit_models(train: DataFrame, max_depth: int = FOREST_MAX_DEPTH,
     encode = prep.model(train)
     encoded = encode.transform(_labelled(train)).select("features", "_label").cache()
     n_train = encoded.count()
-    estimators = {LOGISTIC: lambda: logistic_regression(n_train), FOREST: lambda: random_forest(max_depth)}
+    fits = {LOGISTIC: lambda: fit_logistic(encoded), FOREST: lambda: random_forest(max_depth).fit(encoded)}
     pipelines = {}
     for name in which:
-        fitted = estimators[name]().fit(encoded)
+        fitted = fits[name]()
         pipelines[name] = PipelineModel(stages=list(encode.stages) + [fitted])
     encoded.unpersist()
     return FittedModels(prep, pipelines, n_train)
@@ -165,8 +186,8 @@ def importances(models: FittedModels) -> list[tuple[str, float]]:
 def class_weighted_coefficients(rows: DataFrame) -> DataFrame:
     """Balanced-class logistic regression coefficients over ``rows``.
 
-    Each row's loss is weighted by N / (2 N_c). The weights sum to N, so the
-    same regParam = 1 / N keeps the penalty at 0.5 |w|^2.
+    Each row's loss is weighted by N / (2 N_c), so both classes carry half
+    of the total weight; the penalty stays 0.5 |w|^2 on the weighted sum.
     """
     spark = rows.sparkSession
     prep = fit_preprocessing(rows)
@@ -178,8 +199,7 @@ def class_weighted_coefficients(rows: DataFrame) -> DataFrame:
     )
     weighted = rows.join(F.broadcast(weights), F.col(S.LABEL) == F.col("_wl"))
     encoded = encode.transform(_labelled(weighted)).select("features", "_label", "_weight").cache()
-    n = encoded.count()
-    model = logistic_regression(n, "_weight").fit(encoded)
+    model = fit_logistic(encoded, "_weight")
     encoded.unpersist()
     values = [(name, float(v)) for name, v in zip(prep.feature_names, model.coefficients.toArray())]
     values.append(("(intercept)", float(model.intercept)))
