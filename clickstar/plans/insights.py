@@ -86,6 +86,16 @@ def high_intent_conversion(fact: DataFrame, pages: int = 10, exit_rate: float =
     return with_rate(rows.agg(*conversion_measures()))
 
 
+def conversion_by_special_day(fact: DataFrame) -> DataFrame:
+    """Conversion per closeness-to-holiday value, nearest-to-furthest order.
+
+    Every session counts; sessions from files that did not deliver the
+    closeness value form their own NULL group, listed last.
+    """
+    mart = conversion_by(fact, ["special_day"])
+    return mart.orderBy(F.col("special_day").asc_nulls_last())
+
+
 def _segments(fact: DataFrame, visitor_dim: DataFrame, traffic_dim: DataFrame) -> DataFrame:
     joined = fact.join(visitor_dim, ID_COLUMNS["visitor"]).join(traffic_dim, ID_COLUMNS["traffic"])
     return conversion_by(joined, ["visitor_type", "traffic_type"])

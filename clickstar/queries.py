@@ -229,6 +229,13 @@ def high_intent_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return insights.high_intent_conversion(warehouse.fct_sessions(ingest.staged_from_folder(spark, folder, False), {}))
 
 
+def conversion_by_special_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion per closeness-to-holiday value."""
+    return insights.conversion_by_special_day(
+        warehouse.fct_sessions(ingest.staged_from_folder(spark, folder, False), {})
+    )
+
+
 def strongest_segments(spark: SparkSession, folder: str) -> DataFrame:
     """(visitor type, traffic code) segments ranked by rate."""
     star = _star(spark, folder)

@@ -276,6 +276,8 @@ HIGH_INTENT_CONVERSION = _with(
 FROM fct_sessions WHERE total_pageviews > 10 AND exit_rates < 0.1""",
 )
 
+CONVERSION_BY_SPECIAL_DAY = _with(STAR_CTE, _conversion("special_day", "fct_sessions"))
+
 _SEGMENTS = _conversion(
     "visitor_type, traffic_type",
     "fct_sessions JOIN dim_visitor USING (visitor_id) JOIN dim_traffic USING (traffic_id)",
