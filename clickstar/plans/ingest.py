@@ -77,6 +77,18 @@ def staged_from_folder(spark: SparkSession, folder: str, with_ids: bool = True)
     return stage_sessions(landed_sessions(exports), with_ids)
 
 
+def star_from_folder(spark: SparkSession, folder: str, with_ids: bool = True):
+    """A star over the landed sessions in ``folder``.
+
+    With ids, the fact is built from the numbered rows while the dimensions
+    read their key columns from the plain staged scan.
+    """
+    from clickstar.plans.warehouse import Star
+
+    staged = staged_from_folder(spark, folder, with_ids)
+    return Star(staged, staged_from_folder(spark, folder, False) if with_ids else None)
+
+
 def session_measures(staged: DataFrame) -> DataFrame:
     """Add total page views, total duration and mean duration per page.
 

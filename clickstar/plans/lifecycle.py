@@ -19,7 +19,6 @@ from clickstar.functions.columns import coerce_flag, missing_as_null, weekend_fl
 from clickstar.plans import evaluation as E
 from clickstar.plans import features as FT
 from clickstar.plans import ingest, models
-from clickstar.plans.warehouse import Star
 from clickstar.session import run_dir
 from clickstar.sources import sinks
 from clickstar.sources.exports import normalize_columns, read_prior_metrics, read_scoring_sessions, table_path
@@ -44,7 +43,7 @@ _RUNS: dict[tuple[str, str], TrainingRun] = {}
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Model rows of the feature table built from the landed sessions."""
-    star = Star(ingest.staged_from_folder(spark, folder, with_ids=True))
+    star = ingest.star_from_folder(spark, folder, with_ids=True)
     return FT.model_rows(FT.feature_table(star))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clickstar import schema as S
 from clickstar.operators.logistic import fit_model as fit_penalised_logistic
 from clickstar.plans.features import Preprocessing, fit_preprocessing
+from clickstar.session import shuffle_partitions
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -47,6 +48,17 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_label", F.col(S.LABEL).cast("double"))
 
 
+def _balanced(encoded: DataFrame) -> DataFrame:
+    """Spread encoded rows evenly over the session's shuffle partitions, cached.
+
+    Model rows arrive partitioned by whatever ranked or joined them last,
+    which can leave a few tasks with most rows; every pass of a fit would
+    then wait on them. One round-robin shuffle before caching evens the
+    tasks for all passes.
+    """
+    return encoded.repartition(shuffle_partitions(encoded.sparkSession)).cache()
+
+
 # Inverse penalty strength of the logistic regression: the objective is the
 # summed log loss plus 0.5 / C * |w|^2, intercept unpenalised.
 LOGISTIC_C = 1.0
@@ -115,7 +127,7 @@ def fit_models(train: DataFrame, max_depth: int = FOREST_MAX_DEPTH,
     """
     prep = preprocessing or fit_preprocessing(train)
     encode = prep.model(train)
-    encoded = encode.transform(_labelled(train)).select("features", "_label").cache()
+    encoded = _balanced(encode.transform(_labelled(train)).select("features", "_label"))
     n_train = encoded.count()
     fits = {LOGISTIC: lambda: fit_logistic(encoded), FOREST: lambda: random_forest(max_depth).fit(encoded)}
     pipelines = {}
@@ -198,7 +210,7 @@ def class_weighted_coefficients(rows: DataFrame) -> DataFrame:
         F.col(S.LABEL).alias("_wl"), (F.col("_n") / (F.lit(2.0) * F.col("_n_c"))).alias("_weight")
     )
     weighted = rows.join(F.broadcast(weights), F.col(S.LABEL) == F.col("_wl"))
-    encoded = encode.transform(_labelled(weighted)).select("features", "_label", "_weight").cache()
+    encoded = _balanced(encode.transform(_labelled(weighted)).select("features", "_label", "_weight"))
     model = fit_logistic(encoded, "_weight")
     encoded.unpersist()
     values = [(name, float(v)) for name, v in zip(prep.feature_names, model.coefficients.toArray())]
@@ -241,13 +253,12 @@ def cross_validate(rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame
 
     spark = rows.sparkSession
     prep = fit_preprocessing(rows)
-    encoded = (
+    encoded = _balanced(
         prep.model(rows)
         .transform(_labelled(rows))
         .select(
             "features", "_label", (F.pmod(F.xxhash64(F.lit(seed), "session_id"), F.lit(folds))).cast("int").alias("_fold")
         )
-        .cache()
     )
     n = encoded.count()
     evaluator = BinaryClassificationEvaluator(

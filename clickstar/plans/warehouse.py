@@ -141,14 +141,21 @@ class Star:
 
     Each dimension is built once, cached and size-checked before use in a
     broadcast lookup. ``fact(...)`` only resolves the keys a job needs.
+    ``members`` is the frame the dimensions read their natural keys from; it
+    holds the same sessions as ``staged`` and defaults to it. Passing the
+    plain staged scan there, when ``staged`` carries session ids, lets each
+    dimension read just its key columns from Parquet instead of re-reading
+    the numbered rows.
     """
 
     staged: DataFrame
+    members: DataFrame | None = None
     _dims: dict[str, DataFrame] = field(default_factory=dict)
 
     def dim(self, name: str) -> DataFrame:
         if name not in self._dims:
-            self._dims[name] = bounded_broadcast(DIMENSION_BUILDERS[name](self.staged))
+            source = self.staged if self.members is None else self.members
+            self._dims[name] = bounded_broadcast(DIMENSION_BUILDERS[name](source))
         return self._dims[name]
 
     def fact(self, *names: str) -> DataFrame:

@@ -45,7 +45,7 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, folder: str, with_ids: bool = False) -> Star:
-    return Star(ingest.staged_from_folder(spark, folder, with_ids))
+    return ingest.star_from_folder(spark, folder, with_ids)
 
 
 # Loading and staging -------------------------------------------------------
