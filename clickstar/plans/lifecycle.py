@@ -117,6 +117,24 @@ def evaluate(run: TrainingRun) -> dict[str, DataFrame]:
     }
 
 
+def write_explanations(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Store every evaluation table except the metrics as Parquet under ``folder``.
+
+    These are the tables behind the evaluation charts: ROC points per model,
+    the forest's confusion cells and the top importances and coefficients.
+    Each is small (bounded by distinct scores or by 15 rows), and each write
+    overwrites, so a rerun replaces them.
+    """
+    paths = {}
+    for name, table in tables.items():
+        if name == "metrics":
+            continue
+        path = f"{folder.rstrip('/')}/{name}"
+        sinks.replace_table(table, path)
+        paths[name] = path
+    return paths
+
+
 def top_k(df: DataFrame, value: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` largest values, ties by feature name, with rank 1 the largest."""
     from pyspark.sql import Window

@@ -274,7 +274,7 @@ def cross_validate(rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame
     for name, (estimator, grid) in grids.items():
         cv = CrossValidator(
             estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol="_fold",
-            collectSubModels=False, parallelism=1,
+            collectSubModels=False, parallelism=4,
         )
         model = cv.fit(encoded)
         best = max(range(len(grid)), key=lambda i: model.avgMetrics[i])

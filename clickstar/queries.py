@@ -386,6 +386,7 @@ def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC, precision, recall and F1 per reloaded model on the test rows."""
     run = lifecycle.training_run(spark, folder)
     tables = lifecycle.evaluate(run)
+    lifecycle.write_explanations(tables, f"{run.model_dir.rsplit('/', 1)[0]}/evaluation")
     lifecycle.merge_metrics(spark, run.metrics_path, tables["metrics"])
     return tables["metrics"]
 
