@@ -27,9 +27,9 @@ MODEL_NAMES = (LOGISTIC, FOREST)
 
 THRESHOLD = 0.5
 
-# Tree depth used for the forest. The classifier it mirrors grows trees
-# without a depth limit; MLlib caps depth at 30 and deep trees are costly, so
-# a moderate depth is used and reported alongside the importances.
+# Tree depth used for the forest. The forest is defined without a depth
+# limit, but MLlib caps depth at 30 and deep trees are costly, so a moderate
+# depth is used; the jobs that report the forest state the cap.
 FOREST_MAX_DEPTH = 10
 FOREST_TREES = 200
 FOREST_SEED = 42

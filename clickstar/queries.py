@@ -358,7 +358,11 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised impurity importance per feature of the forest fitted on all model rows."""
+    """Normalised impurity importance per feature of the forest fitted on all model rows.
+
+    The forest has 200 trees grown to a depth of at most
+    ``models.FOREST_MAX_DEPTH`` (10) levels.
+    """
     fitted = lifecycle.full_fit(spark, folder, (models.FOREST,))
     return spark.createDataFrame(models.importances(fitted), "feature string, importance double")
 
