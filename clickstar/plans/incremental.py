@@ -66,14 +66,22 @@ class IncrementalSessionLoad:
         return files.orderBy("exported_at", "export_file")
 
     def run_batch(self, exports: DataFrame, files_per_batch: int | None = None) -> bool:
-        """Apply the next pending files; False when nothing was pending."""
+        """Apply the next pending files; False when nothing was pending.
+
+        The batch's file list is written to ``planned/batch=<n>`` first and
+        read back, so the rows merged and the files logged as applied come
+        from one fixed list, however many files are pending; no file list is
+        gathered on the driver.
+        """
         pending = self.pending_files(exports)
         chosen = pending.limit(files_per_batch) if files_per_batch else pending
-        names = [r["export_file"] for r in chosen.collect()]
-        if not names:
-            return False
         batch = self.last_batch() + 1
-        rows = exports.where(F.col("export_file").isin(names))
+        plan_path = f"{self.state}/planned/batch={batch}"
+        chosen.select("export_file", "exported_at").write.mode("overwrite").parquet(plan_path)
+        planned = self.spark.read.parquet(plan_path)
+        if planned.isEmpty():
+            return False
+        rows = exports.join(planned.select("export_file"), "export_file", "left_semi")
         landed = landed_sessions(rows)
         landed.where(F.col("session_key").isNull()).write.mode("overwrite").parquet(
             f"{self.state}/quarantine/batch={batch}"
@@ -83,10 +91,7 @@ class IncrementalSessionLoad:
         merged_input = incoming if previous is None else previous.select(*CURRENT_COLUMNS).unionByName(incoming)
         merged = latest_deliveries(merged_input).select(*CURRENT_COLUMNS)
         merged.write.mode("overwrite").parquet(f"{self.state}/current/batch={batch}")
-        log = self.spark.createDataFrame([(n,) for n in names], "export_file string").withColumn(
-            "batch", F.lit(batch)
-        )
-        log.join(exports.select("export_file", "exported_at").distinct(), "export_file").write.mode(
+        planned.select("export_file", F.lit(batch).alias("batch"), "exported_at").write.mode(
             "overwrite"
         ).parquet(f"{self.state}/applied/batch={batch}")
         return True
