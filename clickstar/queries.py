@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clickstar.plans import (
     deliveries,
-    evaluation,
     features,
     incremental,
     ingest,
@@ -427,58 +426,6 @@ def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     return models.cross_validate(lifecycle.model_rows(spark, folder))
 
 
-# Evaluation on stand-in scores ---------------------------------------------
-
-
-def _stand_in(spark: SparkSession, folder: str, which: str = "page_value_score") -> DataFrame:
-    rows = evaluation.stand_in_scores(lifecycle.model_rows(spark, folder))
-    return rows.select(F.lit(which).alias("model"), "session_id", "actual", F.col(which).alias("score"))
-
-
-def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Stand-in score and its 0/1 prediction per model row."""
-    scored = _stand_in(spark, folder)
-    return evaluation.apply_threshold(scored).select("session_id", "actual", "score", "predicted")
-
-
-def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact ROC AUC of the stand-in score."""
-    return evaluation.roc_auc(_stand_in(spark, folder)).select("positives", "negatives", "auc")
-
-
-def precision_recall_f1(spark: SparkSession, folder: str) -> DataFrame:
-    """Confusion counts and class-1 metrics of the stand-in score."""
-    return evaluation.precision_recall_f1(_stand_in(spark, folder))
-
-
-def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """ROC points of the stand-in score."""
-    return evaluation.roc_curve(_stand_in(spark, folder)).select("threshold", "fpr", "tpr")
-
-
-def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """All four confusion cells of the stand-in score."""
-    return evaluation.confusion_matrix(_stand_in(spark, folder))
-
-
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Metrics of the two stand-in scores on the same rows."""
-    scored = _stand_in(spark, folder, "page_value_score").unionByName(
-        _stand_in(spark, folder, "exit_rate_score")
-    )
-    return evaluation.compare_models(scored)
-
-
-def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Metrics of the stand-in score at 21 thresholds."""
-    return evaluation.threshold_sweep(_stand_in(spark, folder))
-
-
-def calibrate_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Isotonic calibration of the stand-in score."""
-    return evaluation.calibrate_probabilities(_stand_in(spark, folder))
-
-
 # Warehouse refresh, export and incremental load -----------------------------
 
 
