@@ -8,11 +8,13 @@ needs hundreds and stops short of it on poorly conditioned one-hot inputs.
 
 Each Newton step is one Spark job: every task turns its Arrow batches of
 feature vectors into NumPy blocks and accumulates its share of the gradient
-and Hessian; the shares are cut into fixed-size chunks and summed by chunk in
-a small shuffle, so no task and not the driver ever holds more than one
-chunk per partition. Only the summed gradient and Hessian (the size of the
-feature count squared, independent of the row count) reach the driver, which
-solves the Newton system. Rows never leave the executors.
+and Hessian; the shares are cut into fixed-size chunks and summed in two
+small shuffles, first per chunk within buckets of about sqrt(P) of the P
+input partitions, then per chunk across the buckets, so no task holds more
+than about sqrt(P) chunks however many partitions there are. Only the summed
+gradient and Hessian (the size of the feature count squared, independent of
+the row count) reach the driver, which solves the Newton system. Rows never
+leave the executors.
 
 The fitted model is a pipeline stage that scores with built-in column
 expressions and saves with its pipeline.
@@ -47,11 +49,15 @@ def _log1p_exp(m: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, m)
 
 
-def _partials(coef: np.ndarray, width: int):
+def _partials(coef: np.ndarray, width: int, buckets: int):
     """Per-task gradient, Hessian and loss of the unpenalised summed log loss."""
     dim = width + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        context = TaskContext.get()
+        bucket = (context.partitionId() if context else 0) % buckets
         grad = np.zeros(dim)
         hess = np.zeros((dim, dim))
         loss = 0.0
@@ -79,6 +85,7 @@ def _partials(coef: np.ndarray, width: int):
         yield pa.RecordBatch.from_pydict(
             {
                 "chunk": pa.array(range(len(chunks)), pa.int32()),
+                "bucket": pa.array([bucket] * len(chunks), pa.int32()),
                 "part": pa.array([c.tolist() for c in chunks], pa.list_(pa.float64())),
             }
         )
@@ -93,9 +100,20 @@ def _sum_chunks(key, pdf):
     return pd.DataFrame({"chunk": [int(key[0])], "part": [total.tolist()]})
 
 
+def _sum_bucket_chunks(key, pdf):
+    import pandas as pd
+
+    total = np.sum(np.stack(pdf["part"].to_numpy()), axis=0)
+    return pd.DataFrame({"chunk": [int(key[0])], "bucket": [int(key[1])], "part": [total.tolist()]})
+
+
 def _summed(inputs: DataFrame, coef: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, float]:
-    parts = inputs.mapInArrow(_partials(coef, width), "chunk int, part array<double>")
-    summed = parts.groupBy("chunk").applyInPandas(_sum_chunks, "chunk int, part array<double>")
+    buckets = max(1, math.isqrt(inputs.rdd.getNumPartitions()))
+    parts = inputs.mapInArrow(_partials(coef, width, buckets), "chunk int, bucket int, part array<double>")
+    per_bucket = parts.groupBy("chunk", "bucket").applyInPandas(
+        _sum_bucket_chunks, "chunk int, bucket int, part array<double>"
+    )
+    summed = per_bucket.groupBy("chunk").applyInPandas(_sum_chunks, "chunk int, part array<double>")
     chunks = sorted(summed.collect(), key=lambda r: r["chunk"])
     if not chunks:
         raise ValueError("logistic regression needs at least one row")
