@@ -23,11 +23,12 @@ expressions and saves with its pipeline.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import keyword_only
+from pyspark import cloudpickle, keyword_only
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
@@ -40,6 +41,11 @@ from pyspark.sql import functions as F
 # Doubles per summed chunk of the gradient and Hessian.
 CHUNK = 8192
 
+# The per-task functions below run in Python workers. Shipping this module's
+# functions by value means workers need only NumPy and PyArrow, not this
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sigmoid(m: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * m))
