@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from clickstar.llm.common import bound_batches, byte_rows, read_table, schema_wi
 from clickstar.session import shuffle_partitions
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 16
 # Places at which a string can have its anchor.
 PLACES = LENGTH - ANCHOR + 1
 # Columns of the lined-up fragments: up to PLACES - 1 symbols stand before the anchor.
@@ -120,19 +122,22 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(batches, "key long, known boolean, doc_id long, run long")
 
 
-def _fragments(marked: DataFrame, text: str) -> DataFrame:
-    """``(key, doc_id, run, fragment)``: the text around each marked run.
+def _fragments(marked: DataFrame, text: str, parts: int) -> DataFrame:
+    """``(part, docs, runs, fragments)``: the text around each marked run, for the task that gets its anchor.
 
-    Of equal fragments within a batch only the earliest goes on; the others
-    come out without text, as removed already.
+    Fragments of a batch that go to one task are compressed together, ordered
+    by anchor, since those with one anchor look alike. Of equal fragments within a
+    batch only the earliest goes on. The others are removed already: they come
+    out as spans, packed start and end, without text.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
         for batch in rows:
             first: dict[bytes, tuple[int, int]] = {}
             removed = []
             for doc, text_bytes, runs in zip(*(batch.column(n).to_pylist() for n in ("doc_id", text, "runs"))):
-                for run in runs:
+                for run in runs or ():
                     start, count = run >> 16, run & 255
                     fragment = text_bytes[start : start + count + LENGTH - 1]
                     own = (doc, run)
@@ -141,16 +146,39 @@ def _fragments(marked: DataFrame, text: str) -> DataFrame:
                         if own < other:
                             first[fragment], own = own, other
                         removed.append(own)
-            kept = [
-                (xxhash.xxh64_intdigest(f[(run >> 8) & 255 :][:ANCHOR]) >> 1, doc, run, f) for f, (doc, run) in first.items()
-            ]
-            kept += [(run >> 16, doc, run, None) for doc, run in removed]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            if kept:
-                columns = [pa.array(c, k) for c, k in zip(zip(*kept), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "run", "fragment"])
-
-    return marked.withColumn(text, F.col(text).cast("binary")).mapInArrow(batches, "key long, doc_id long, run long, fragment binary")
+            sent: list[list[tuple[bytes, int, int, bytes]]] = [[] for _ in range(parts)]
+            for fragment, (doc, run) in first.items():
+                anchor = fragment[(run >> 8) & 255 :][:ANCHOR]
+                sent[xxhash.xxh64_intdigest(anchor) % parts].append((anchor, doc, run, fragment))
+            out = []
+            for part, found in enumerate(sent):
+                if found:
+                    found.sort(key=itemgetter(0))
+                    _, docs, runs, texts = zip(*found)
+                    out.append((part, docs, runs, packer.compress(b"".join(texts))))
+            spans = _merged(removed)
+            if spans:
+                out.append((spans[0][0] % parts, *zip(*spans), None))
+            if out:
+                kinds = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+                columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "docs", "runs", "fragments"])
+
+    schema = "part int, docs array<long>, runs array<long>, fragments binary"
+    return marked.withColumn(text, F.col(text).cast("binary")).mapInArrow(batches, schema)
+
+
+def _merged(removed: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The bytes covered by runs of removed strings: document and packed start and end of each stretch."""
+    spans: list[tuple[int, int]] = []
+    owner, start, end = None, 0, 0
+    for doc, run in sorted(removed):
+        if doc != owner or run >> 16 > end:
+            if owner is not None:
+                spans.append((owner, start << 32 | end))
+            owner, start = doc, run >> 16
+        end = (run >> 16) + (run & 255) + LENGTH - 1
+    return [*spans, (owner, start << 32 | end)] if removed else []
 
 
 class Columns:
@@ -160,11 +188,10 @@ class Columns:
         self.file = tempfile.TemporaryFile()
         self.blocks: list[tuple[int, int]] = []
 
-    def add(self, fragments: pa.Array, first: np.ndarray) -> None:
-        """Append fragments that begin at the columns ``first``."""
-        rows = np.full((len(fragments), WIDTH), NONE, np.uint8)
-        sizes = np.array([len(f.as_buffer()) for f in fragments])
-        flat = np.frombuffer(b"".join(fragments.to_pylist()), np.uint8)
+    def add(self, fragments: bytes, sizes: np.ndarray, first: np.ndarray) -> None:
+        """Append fragments of the given sizes that begin at the columns ``first``."""
+        rows = np.full((len(sizes), WIDTH), NONE, np.uint8)
+        flat = np.frombuffer(fragments, np.uint8)
         inside = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         rows.ravel()[np.repeat(np.arange(len(sizes)) * WIDTH + first, sizes) + inside] = flat
         self.blocks.append((self.file.seek(0, 2), len(rows)))
@@ -218,18 +245,17 @@ def _removed(fragments: DataFrame) -> DataFrame:
         def spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(doc), pa.array((start << 32) | end)], ["doc_id", "span"])
 
-        columns, docs, firsts, origins = Columns(), [], [], []
+        columns, docs, origins = Columns(), [], []
         for batch in rows:
-            doc, run = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            gone = batch.column(3).is_null().to_numpy(zero_copy_only=False)
-            start, place, count = run >> 16, (run >> 8) & 255, run & 255
-            if gone.any():
-                yield spans(doc[gone], start[gone], (start + count + LENGTH - 1)[gone])
-            if not gone.all():
-                first = (PLACES - 1 - place)[~gone]
-                columns.add(batch.column(3).drop_null(), first)
-                docs.append(doc[~gone])
-                origins.append(start[~gone] - first)
+            for i, fragments in enumerate(batch.column(3)):
+                doc, run = (batch.column(n)[i].values.to_numpy() for n in (1, 2))
+                if not fragments.is_valid:
+                    yield spans(doc, run >> 32, run & 0xFFFFFFFF)
+                    continue
+                first = PLACES - 1 - ((run >> 8) & 255)
+                columns.add(zstandard.decompress(fragments.as_py()), (run & 255) + LENGTH - 1, first)
+                docs.append(doc)
+                origins.append((run >> 16) - first)
         if not docs:
             return
         doc, origin = np.concatenate(docs), np.concatenate(origins)
@@ -269,8 +295,9 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     found = _anchor_rows(df.where("doc_id is not null").select(F.col("doc_id").cast("long"), text))
     often = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1)
     runs = found.withColumn("often", often).where("often").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    # Both joins use the same columns, so the texts are shuffled once.
-    fragments = _fragments(df.join(runs, "doc_id"), text).repartition(shuffle_partitions(spark), "key")
+    parts = shuffle_partitions(spark)
+    # Both joins keep all rows and columns of ``df``, so that its texts are shuffled once for both.
+    fragments = _fragments(df.join(runs, "doc_id", "left"), text, parts).repartitionById(parts, F.col("part"))
     spans = _removed(fragments).groupBy("doc_id").agg(F.collect_list("span").alias("_spans"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
