@@ -126,11 +126,11 @@ def links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         raise ValueError("the distance must be an even number of bits")
     most = most_bits // 2
     masks, heads = mask_tables(most), flips(ROUTE_BITS, most).tolist()
-    start = F.shiftrightunsigned("fp", 64 - ROUTE_BITS)
-    routed = prints.select("fp", start.alias("start"), F.explode(F.array(*map(F.lit, heads))).alias("mask")).select(
+    start, tasks = F.shiftrightunsigned("fp", 64 - ROUTE_BITS), shuffle_partitions(prints.sparkSession)
+    routed = prints.repartition(tasks, "fp").select("fp", start.alias("start"), F.explode(F.array(*map(F.lit, heads))).alias("mask")).select(
         F.col("start").bitwiseXOR(F.col("mask")).alias("key"), "fp"
     )
-    routed = routed.repartition(shuffle_partitions(prints.sparkSession), "key").sortWithinPartitions("key")
+    routed = routed.repartition(tasks, "key").sortWithinPartitions("key")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
