@@ -32,8 +32,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Pieces and token pairs remembered per worker before memory is released.
-MOST_PIECES = 400_000
-MOST_PAIRS = 1_000_000
+MOST_PIECES = 250_000
+MOST_PAIRS = 500_000
 
 
 def _pattern(letters: str, numbers: str, spaces: str) -> str:
