@@ -82,11 +82,12 @@ def frame_bounds(tail: bytes) -> list[tuple[int, int, int]]:
 
 
 def originals(pages: DataFrame) -> DataFrame:
-    """``(page_id, digest, original)``: pages whose payload another page keeps, the one with the largest id."""
+    """``(page_id, originals)``: for pages whose payload another page keeps, that page (the one with the largest id) by digest."""
     facts = pages.select("page_id", "digest").where(F.octet_length("payload") >= LEAST_SHARED)
     keeper = facts.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
     keeper = keeper.where("pages > 1").drop("pages")
-    return facts.join(keeper, "digest").where("page_id <> original").distinct()
+    copies = facts.join(keeper, "digest").where("page_id <> original").distinct()
+    return copies.groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("digest", "original"))).alias("originals"))
 
 
 def write_archives(df: DataFrame, folder: str, captured: str = CAPTURED) -> DataFrame:
@@ -100,9 +101,9 @@ def write_archives(df: DataFrame, folder: str, captured: str = CAPTURED) -> Data
     bound_batches(spark)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = df.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    # The digest part of the key only matters where a page id repeats.
-    rows = pages.join(originals(pages), ["page_id", "digest"], "left")
-    rows = rows.repartition(shuffle_partitions(spark), "page_id").sortWithinPartitions("page_id", "digest", "url")
+    # Dealt out by page before the join, the payloads are shuffled once.
+    rows = pages.repartition(shuffle_partitions(spark), "page_id").join(originals(pages), "page_id", "left")
+    rows = rows.withColumn("original", F.col("originals")[F.col("digest")]).sortWithinPartitions("page_id", "digest", "url")
     rows = rows.select("page_id", "url", "payload", "digest", "original", F.spark_partition_id().alias("part"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
