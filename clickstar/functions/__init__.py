@@ -1,35 +1 @@
-"""Column-level functions: header rule, flag coercion, lookups, safe ratios."""
-
-from clickstar.functions.columns import (
-    MONTH_NUMBERS,
-    NEW_VISITOR,
-    RETURNING_VISITOR,
-    coerce_flag,
-    flag_is_readable,
-    missing_as_null,
-    month_number,
-    normalize_name,
-    normalized_header,
-    ratio_or_zero,
-    returning_flag,
-    safe_ratio,
-    utc_date,
-    weekend_flag,
-)
-
-__all__ = [
-    "MONTH_NUMBERS",
-    "NEW_VISITOR",
-    "RETURNING_VISITOR",
-    "coerce_flag",
-    "flag_is_readable",
-    "missing_as_null",
-    "month_number",
-    "normalize_name",
-    "normalized_header",
-    "ratio_or_zero",
-    "returning_flag",
-    "safe_ratio",
-    "utc_date",
-    "weekend_flag",
-]
+"""Column expressions built from Spark functions."""

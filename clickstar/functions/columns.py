@@ -6,8 +6,6 @@ runs inside whole-stage code generation with no Python on the executors.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,20 +37,13 @@ _CASE_BOUNDARY = r"([a-z0-9])([A-Z])"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def normalize_name(name: str) -> str:
-    """Header rule as plain Python, used to rename DataFrame columns.
+def normalized_header(col: Column) -> Column:
+    """A delivered header name as a column name; an empty result is NULL.
 
-    Trim; turn each run of characters other than ASCII letters and digits
-    into ``_``; put ``_`` between a lowercase letter or digit and a following
-    capital; lowercase; strip outer ``_``. Acronyms stay whole.
+    Characters other than ASCII letters and digits separate words, and so does
+    a capital after a lowercase letter or digit; words are lowercased and
+    joined by ``_``.
     """
-    text = re.sub(_NON_ALNUM_RUN, "_", name.strip())
-    text = re.sub(_CASE_BOUNDARY, r"\1_\2", text)
-    return text.lower().strip("_")
-
-
-def normalized_header(col: Column) -> Column:
-    """The header rule as a column expression; an empty result is NULL."""
     text = F.regexp_replace(col, _NON_ALNUM_RUN, "_")
     text = F.regexp_replace(text, _CASE_BOUNDARY, "$1_$2")
     text = F.regexp_replace(F.lower(text), r"^_+|_+$", "")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.operators.positions import with_positions
+from clickstar.session import shared_dir
 
-# Largest dimension (in rows) that is broadcast to every task. Beyond it the
-# lookup falls back to a shuffled join on the key.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension that is broadcast to every task, in bytes of its values.
+# Beyond it the lookup falls back to a shuffled join on the key.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def distinct_members(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,31 +33,33 @@ def surrogate_keys(members: DataFrame, keys: Sequence[str | Column], id_col: str
                    single_task_limit: int = MAX_SINGLE_TASK_MEMBERS) -> DataFrame:
     """Number members 1..K in ascending key order, NULLs last.
 
-    The members are cached and counted first. Up to ``single_task_limit``
+    The members are stored and counted first. Up to ``single_task_limit``
     members are numbered with a plain ordered window (one small task); a
     dimension that grows with the data (junk codes, free text) beyond that
     goes through the distributed position operator instead.
     """
-    cached = members.cache()
+    shared_dir(members.sparkSession)
+    stored = members.checkpoint()
     order = [F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys]
-    if cached.count() <= single_task_limit:
-        numbered = cached.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    if stored.count() <= single_task_limit:
+        numbered = stored.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
     else:
-        numbered = with_positions(cached, order, id_col)
+        numbered = with_positions(stored, order, id_col)
     return numbered.select(id_col, *[c for c in members.columns])
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Cache ``dim``, count it, and mark it for broadcast only when small.
+def bounded_broadcast(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store ``dim``, measure it, and mark it for broadcast only when small.
 
-    The count is the size check behind the broadcast: a dimension larger than
-    ``max_rows`` is joined with a shuffle instead. The cached copy serves
-    both the count and the join, and is recomputed from lineage if an
-    executor holding it is lost.
+    A dimension with more than ``max_bytes`` of values is joined with a
+    shuffle instead. The stored copy belongs to this call alone, so sessions that
+    land later are never hidden by an earlier one.
     """
-    cached = dim.cache()
-    rows = cached.count()
-    return F.broadcast(cached) if rows <= max_rows else cached
+    shared_dir(dim.sparkSession)
+    stored = dim.checkpoint()
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in dim.columns), F.lit(0))
+    size = stored.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

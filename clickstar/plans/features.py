@@ -67,12 +67,11 @@ def stratified_split(rows: DataFrame, seed: int = SPLIT_SEED, test_fraction: flo
     one task.
     """
     frac = Fraction(test_fraction).limit_denominator(1_000_000)
-    per_class = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n_c"))
-    totals = per_class.agg(F.sum("_n_c").alias("_n")).withColumn("_k", F.lit(1))
+    # Decimals hold the product of two row counts at any size.
+    per_class = rows.groupBy(label).agg(F.count(F.lit(1)).cast("decimal(18,0)").alias("_n_c"))
+    totals = per_class.agg(F.sum("_n_c").cast("decimal(18,0)").alias("_n")).withColumn("_k", F.lit(1))
     quotas = per_class.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k")
-    test_total = F.floor(
-        (F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1)) / F.lit(frac.denominator)
-    )
+    test_total = F.expr(f"(_n * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}").cast("decimal(18,0)")
     quotas = quotas.select(
         label,
         "_n",
@@ -80,9 +79,9 @@ def stratified_split(rows: DataFrame, seed: int = SPLIT_SEED, test_fraction: flo
         test_total.alias("_t"),
     ).select(
         label,
-        F.floor(F.col("_num") / F.col("_n")).alias("_base"),
-        F.pmod(F.col("_num"), F.col("_n")).alias("_rem"),
-        "_t",
+        F.expr("_num div _n").alias("_base"),
+        F.expr("_num % _n").alias("_rem"),
+        F.col("_t").cast("long").alias("_t"),
     )
     leftover = F.col("_t") - F.sum("_base").over(_whole())
     seat_rank = F.row_number().over(_whole().orderBy(F.col("_rem").desc(), F.col(label)))

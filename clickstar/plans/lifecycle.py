@@ -3,8 +3,8 @@
 A training run stages the sessions, builds the feature table, splits it,
 fits preprocessing and both classifiers on the training rows, saves the
 pipelines under a run folder in the shared checkpoint location and writes
-the metrics document. Within one Spark application a run is reused for the
-same input folder, so evaluation and scoring jobs do not refit.
+the metrics document. Within one Spark application a run is reused while the
+landed files are unchanged, so evaluation and scoring jobs do not refit.
 """
 
 from __future__ import annotations
@@ -38,7 +38,15 @@ class TrainingRun:
     summary: DataFrame
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+_RUNS: dict[tuple, TrainingRun] = {}
+
+
+def landed_version(spark: SparkSession, folder: str) -> int:
+    """A number that changes when session files are added, removed or rewritten."""
+    files = spark.read.parquet(table_path(folder, "session_exports")).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    return files.distinct().agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
 
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +75,8 @@ def train(spark: SparkSession, folder: str, max_depth: int = models.FOREST_MAX_D
 
 
 def training_run(spark: SparkSession, folder: str) -> TrainingRun:
-    """The application's training run for ``folder``, fitting it on first use."""
-    key = (spark.sparkContext.applicationId, folder)
+    """The application's training run for what has landed in ``folder``, fitted on first use."""
+    key = (spark.sparkContext.applicationId, folder, landed_version(spark, folder))
     if key not in _RUNS:
         _RUNS[key] = train(spark, folder)
     return _RUNS[key]
@@ -79,7 +87,7 @@ _FULL_FITS: dict[tuple, models.FittedModels] = {}
 
 def full_fit(spark: SparkSession, folder: str, which: tuple[str, ...]) -> models.FittedModels:
     """The named models fitted on all model rows, once per application and folder."""
-    key = (spark.sparkContext.applicationId, folder, which)
+    key = (spark.sparkContext.applicationId, folder, landed_version(spark, folder), which)
     if key not in _FULL_FITS:
         _FULL_FITS[key] = models.fit_models(model_rows(spark, folder), which=which)
     return _FULL_FITS[key]

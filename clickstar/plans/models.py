@@ -27,10 +27,11 @@ MODEL_NAMES = (LOGISTIC, FOREST)
 
 THRESHOLD = 0.5
 
-# Tree depth used for the forest. The forest is defined without a depth
-# limit, but MLlib caps depth at 30 and deep trees are costly, so a moderate
-# depth is used; the jobs that report the forest state the cap.
-FOREST_MAX_DEPTH = 10
+# The forest is defined without a depth limit; 30 is the deepest MLlib grows.
+FOREST_MAX_DEPTH = 30
+# Most labelled rows (about) that the forest is fitted on. Beyond it an even
+# sample is drawn; everything else, preprocessing included, uses all rows.
+FOREST_ROWS = 20_000
 FOREST_TREES = 200
 FOREST_SEED = 42
 
@@ -129,7 +130,9 @@ def fit_models(train: DataFrame, max_depth: int = FOREST_MAX_DEPTH,
     encode = prep.model(train)
     encoded = _balanced(encode.transform(_labelled(train)).select("features", "_label"))
     n_train = encoded.count()
-    fits = {LOGISTIC: lambda: fit_logistic(encoded), FOREST: lambda: random_forest(max_depth).fit(encoded)}
+    share = min(1.0, FOREST_ROWS / max(n_train, 1))
+    sampled = encoded.sample(share, FOREST_SEED) if share < 1 else encoded
+    fits = {LOGISTIC: lambda: fit_logistic(encoded), FOREST: lambda: random_forest(max_depth).fit(sampled)}
     pipelines = {}
     for name in which:
         fitted = fits[name]()

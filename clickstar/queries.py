@@ -152,9 +152,7 @@ def mart_behavior_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows against fact rows."""
-    exports = _exports(spark, folder)
-    fact = warehouse.fct_sessions(ingest.stage_sessions(ingest.landed_sessions(exports), False), {})
-    return quality.check_row_count(exports, fact)
+    return quality.check_row_count(_exports(spark, folder), _star(spark, folder).fact())
 
 
 def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +358,7 @@ def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised impurity importance per feature of the forest fitted on all model rows.
 
     The forest has 200 trees grown to a depth of at most
-    ``models.FOREST_MAX_DEPTH`` (10) levels.
+    ``models.FOREST_MAX_DEPTH`` (30) levels.
     """
     fitted = lifecycle.full_fit(spark, folder, (models.FOREST,))
     return spark.createDataFrame(models.importances(fitted), "feature string, importance double")

@@ -50,78 +50,16 @@ staged AS (
 )"""
 
 
-
 def _month_num(col: str) -> str:
     return f"""CASE {col} WHEN 'Jan' THEN 1 WHEN 'Feb' THEN 2 WHEN 'Mar' THEN 3 WHEN 'Apr' THEN 4
     WHEN 'May' THEN 5 WHEN 'June' THEN 6 WHEN 'Jul' THEN 7 WHEN 'Aug' THEN 8 WHEN 'Sep' THEN 9
     WHEN 'Oct' THEN 10 WHEN 'Nov' THEN 11 WHEN 'Dec' THEN 12 END"""
 
 
-STAR_CTE = f"""{STAGED_CTE},
-dim_date AS (
-  SELECT row_number() OVER (ORDER BY month_name ASC NULLS LAST, is_weekend) AS date_id,
-    month_name, CAST({_month_num('month_name')} AS INTEGER) AS month_num, is_weekend
-  FROM (SELECT DISTINCT month AS month_name, coalesce(weekend = 1, false) AS is_weekend FROM staged)
-),
-dim_visitor AS (
-  SELECT row_number() OVER (ORDER BY visitor_type ASC NULLS LAST) AS visitor_id, visitor_type,
-    coalesce(visitor_type = 'Returning_Visitor', false) AS is_returning
-  FROM (SELECT DISTINCT visitor_type FROM staged)
-),
-dim_device AS (
-  SELECT row_number() OVER (ORDER BY operating_systems ASC NULLS LAST, browser ASC NULLS LAST) AS device_id,
-    operating_systems, browser
-  FROM (SELECT DISTINCT operating_systems, browser FROM staged)
-),
-dim_geo AS (
-  SELECT row_number() OVER (ORDER BY region ASC NULLS LAST) AS geo_id, region
-  FROM (SELECT DISTINCT region FROM staged)
-),
-dim_traffic AS (
-  SELECT row_number() OVER (ORDER BY traffic_type ASC NULLS LAST) AS traffic_id, traffic_type
-  FROM (SELECT DISTINCT traffic_type FROM staged)
-),
-fct_sessions AS (
-  SELECT s.session_id, d.date_id, v.visitor_id, dv.device_id, g.geo_id, t.traffic_id,
-    s.administrative, s.administrative_duration, s.informational, s.informational_duration,
-    s.product_related, s.product_related_duration, s.bounce_rates, s.exit_rates, s.page_values,
-    s.special_day,
-    CAST(round_even(s.administrative + s.informational + s.product_related, 0) AS INTEGER) AS total_pageviews,
-    s.administrative_duration + s.informational_duration + s.product_related_duration AS total_duration,
-    CASE WHEN s.administrative + s.informational + s.product_related > 0
-      THEN (s.administrative_duration + s.informational_duration + s.product_related_duration)
-           / (s.administrative + s.informational + s.product_related)
-      ELSE 0.0 END AS avg_duration_per_page,
-    s.revenue AS converted
-  FROM staged s
-  LEFT JOIN dim_date d ON d.month_name = s.month AND d.is_weekend = coalesce(s.weekend = 1, false)
-  LEFT JOIN dim_visitor v ON v.visitor_type = s.visitor_type
-  LEFT JOIN dim_device dv ON dv.operating_systems = s.operating_systems AND dv.browser = s.browser
-  LEFT JOIN dim_geo g ON g.region = s.region
-  LEFT JOIN dim_traffic t ON t.traffic_type = s.traffic_type
-)"""
-
-
 def _with(cte: str, body: str) -> str:
     return f"WITH {cte.strip()}\n{body.strip()}\n"
 
 
-def _conversion(keys: str, source: str) -> str:
-    return f"""SELECT {keys}, count(*) AS sessions, CAST(sum(converted) AS BIGINT) AS conversions,
-  CAST(sum(converted) AS DOUBLE) / count(*) AS conversion_rate
-FROM {source}
-GROUP BY {keys}"""
-
-
-MONTH_MART = _conversion("month_name", "fct_sessions JOIN dim_date USING (date_id)")
-VISITOR_MART = _conversion("visitor_type", "fct_sessions JOIN dim_visitor USING (visitor_id)")
-TRAFFIC_MART = _conversion("traffic_type", "fct_sessions JOIN dim_traffic USING (traffic_id)")
-DEVICE_MART = _conversion("browser, operating_systems", "fct_sessions JOIN dim_device USING (device_id)")
-BEHAVIOUR_MART = """SELECT converted, avg(total_pageviews) AS avg_total_pageviews,
-  avg(total_duration) AS avg_total_duration, avg(bounce_rates) AS avg_bounce_rates,
-  avg(exit_rates) AS avg_exit_rates, avg(page_values) AS avg_page_values
-FROM fct_sessions GROUP BY converted"""
-
 LOAD_RAW_SESSIONS = _with(
     LANDED_CTE,
     f"""SELECT row_number() OVER (ORDER BY exported_at, export_file, line_no) AS session_id,
@@ -160,164 +98,6 @@ MONTH_NUMBER = _with(
     f"SELECT month, CAST({_month_num('month')} AS INTEGER) AS month_num FROM (SELECT DISTINCT month FROM staged)",
 )
 
-SESSION_MEASURES = _with(
-    STAR_CTE,
-    "SELECT session_id, total_pageviews, total_duration, avg_duration_per_page FROM fct_sessions",
-)
-
-DIM_DATE = _with(STAR_CTE, "SELECT * FROM dim_date")
-DIM_VISITOR = _with(STAR_CTE, "SELECT * FROM dim_visitor")
-DIM_DEVICE = _with(STAR_CTE, "SELECT * FROM dim_device")
-DIM_GEO = _with(STAR_CTE, "SELECT * FROM dim_geo")
-DIM_TRAFFIC = _with(STAR_CTE, "SELECT * FROM dim_traffic")
-FCT_SESSIONS = _with(STAR_CTE, "SELECT * FROM fct_sessions")
-
-MART_CONVERSION_BY_MONTH = _with(STAR_CTE, MONTH_MART)
-MART_CONVERSION_BY_VISITOR = _with(STAR_CTE, VISITOR_MART)
-MART_CONVERSION_BY_TRAFFIC = _with(STAR_CTE, TRAFFIC_MART)
-MART_CONVERSION_BY_DEVICE = _with(STAR_CTE, DEVICE_MART)
-MART_BEHAVIOR_SUMMARY = _with(STAR_CTE, BEHAVIOUR_MART)
-
-_NULL_CELLS = """CAST(sum(CASE WHEN date_id IS NULL THEN 1 ELSE 0 END) + sum(CASE WHEN visitor_id IS NULL THEN 1 ELSE 0 END)
-    + sum(CASE WHEN device_id IS NULL THEN 1 ELSE 0 END) + sum(CASE WHEN geo_id IS NULL THEN 1 ELSE 0 END)
-    + sum(CASE WHEN traffic_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)"""
-_BAD_LABELS = "CAST(sum(CASE WHEN converted NOT IN (0, 1) THEN 1 ELSE 0 END) AS BIGINT)"
-_BAD_RATES = "CAST(sum(CASE WHEN conversion_rate < 0 OR conversion_rate > 1 THEN 1 ELSE 0 END) AS BIGINT)"
-
-
-def _status(expr: str) -> str:
-    return f"CASE WHEN {expr} THEN 'PASS' ELSE 'FAIL' END"
-
-
-CHECK_ROW_COUNT = _with(
-    STAR_CTE,
-    f"""SELECT 'row_count_match' AS check_name,
-  {_status('(SELECT count(*) FROM session_exports) = (SELECT count(*) FROM fct_sessions)')} AS status,
-  (SELECT count(*) FROM session_exports) AS raw_rows, (SELECT count(*) FROM fct_sessions) AS fact_rows""",
-)
-
-CHECK_NULL_KEYS = _with(
-    STAR_CTE,
-    f"""SELECT 'null_dimension_keys' AS check_name, {_status('v = 0')} AS status, v AS violations
-FROM (SELECT {_NULL_CELLS} AS v FROM fct_sessions)""",
-)
-
-CHECK_LABEL_DOMAIN = _with(
-    STAR_CTE,
-    f"""SELECT 'converted_values_valid' AS check_name, {_status('v = 0')} AS status, v AS violations
-FROM (SELECT {_BAD_LABELS} AS v FROM fct_sessions)""",
-)
-
-CHECK_RATE_BOUNDS = _with(
-    STAR_CTE + f",\nmonth_mart AS ({MONTH_MART})",
-    f"""SELECT 'conversion_rate_bounds' AS check_name, {_status('v = 0')} AS status, v AS violations
-FROM (SELECT {_BAD_RATES} AS v FROM month_mart)""",
-)
-
-INTEGRITY_REPORT = _with(
-    STAR_CTE + f",\nmonth_mart AS ({MONTH_MART})",
-    f"""SELECT 'row_count_match' AS check_name,
-  {_status('(SELECT count(*) FROM session_exports) = (SELECT count(*) FROM fct_sessions)')} AS status,
-  (SELECT count(*) FROM session_exports) AS raw_rows, (SELECT count(*) FROM fct_sessions) AS fact_rows
-UNION ALL
-SELECT 'null_dimension_keys', {_status('v = 0')}, v, CAST(NULL AS BIGINT) FROM (SELECT {_NULL_CELLS} AS v FROM fct_sessions)
-UNION ALL
-SELECT 'converted_values_valid', {_status('v = 0')}, v, CAST(NULL AS BIGINT) FROM (SELECT {_BAD_LABELS} AS v FROM fct_sessions)
-UNION ALL
-SELECT 'conversion_rate_bounds', {_status('v = 0')}, v, CAST(NULL AS BIGINT) FROM (SELECT {_BAD_RATES} AS v FROM month_mart)""",
-)
-
-BUILD_WAREHOUSE = INTEGRITY_REPORT
-
-BEST_MONTH = _with(
-    STAR_CTE + f",\nmart AS ({MONTH_MART})",
-    "SELECT * FROM mart ORDER BY conversion_rate DESC NULLS LAST, month_name LIMIT 1",
-)
-
-BEST_TRAFFIC_TYPE = _with(
-    STAR_CTE + f",\nmart AS ({TRAFFIC_MART})",
-    "SELECT * FROM mart ORDER BY conversion_rate DESC NULLS LAST, traffic_type LIMIT 1",
-)
-
-RETURNING_VS_NEW = _with(
-    STAR_CTE + f",\nmart AS ({VISITOR_MART})",
-    "SELECT * FROM mart WHERE visitor_type IN ('Returning_Visitor', 'New_Visitor')",
-)
-
-TOP_BROWSERS = _with(
-    STAR_CTE + f",\nmart AS ({DEVICE_MART})",
-    """SELECT CAST(row_number() OVER (ORDER BY conversion_rate DESC NULLS LAST, browser) AS INTEGER) AS rank,
-  browser, sessions, conversions, conversion_rate
-FROM (
-  SELECT browser, CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(conversions) AS BIGINT) AS conversions,
-    CAST(sum(conversions) AS DOUBLE) / sum(sessions) AS conversion_rate
-  FROM mart GROUP BY browser
-)
-ORDER BY rank LIMIT 5""",
-)
-
-PAGEVIEWS_BY_CONVERSION = _with(
-    STAR_CTE + f",\nmart AS ({BEHAVIOUR_MART})",
-    "SELECT converted, avg_total_pageviews FROM mart",
-)
-
-BOUNCE_STATS_BY_CONVERSION = _with(
-    STAR_CTE,
-    """SELECT converted, count(bounce_rates) AS n, avg(bounce_rates) AS mean, stddev_samp(bounce_rates) AS stddev,
-  min(bounce_rates) AS min, quantile_cont(bounce_rates, 0.25) AS q1, quantile_cont(bounce_rates, 0.5) AS median,
-  quantile_cont(bounce_rates, 0.75) AS q3, max(bounce_rates) AS max
-FROM fct_sessions GROUP BY converted""",
-)
-
-HIGH_INTENT_CONVERSION = _with(
-    STAR_CTE,
-    """SELECT count(*) AS sessions, CAST(sum(converted) AS BIGINT) AS conversions,
-  CASE WHEN count(*) > 0 THEN CAST(sum(converted) AS DOUBLE) / count(*) END AS conversion_rate
-FROM fct_sessions WHERE total_pageviews > 10 AND exit_rates < 0.1""",
-)
-
-CONVERSION_BY_SPECIAL_DAY = _with(STAR_CTE, _conversion("special_day", "fct_sessions"))
-
-_SEGMENTS = _conversion(
-    "visitor_type, traffic_type",
-    "fct_sessions JOIN dim_visitor USING (visitor_id) JOIN dim_traffic USING (traffic_id)",
-)
-
-STRONGEST_SEGMENTS = _with(
-    STAR_CTE + f",\nseg AS ({_SEGMENTS})",
-    """SELECT row_number() OVER (ORDER BY conversion_rate DESC NULLS LAST, visitor_type, traffic_type) AS rank,
-  visitor_type, traffic_type, sessions, conversions, conversion_rate FROM seg""",
-)
-
-SEGMENT_LIFT = _with(
-    STAR_CTE + f",\nseg AS ({_SEGMENTS})",
-    """SELECT visitor_type, traffic_type, sessions, conversion_rate,
-  CAST(sessions AS DOUBLE) / sum(sessions) OVER () AS share,
-  conversion_rate / nullif(CAST(sum(conversions) OVER () AS DOUBLE) / sum(sessions) OVER (), 0) AS lift
-FROM seg""",
-)
-
-MONTHLY_BEHAVIOR_BY_LABEL = _with(
-    STAR_CTE,
-    """SELECT month_name, converted, count(*) AS sessions, avg(total_pageviews) AS avg_total_pageviews,
-  avg(total_duration) AS avg_total_duration, avg(bounce_rates) AS avg_bounce_rates,
-  avg(exit_rates) AS avg_exit_rates, avg(page_values) AS avg_page_values
-FROM fct_sessions JOIN dim_date USING (date_id) GROUP BY month_name, converted""",
-)
-
-CONVERSION_ROLLUP = _with(
-    STAR_CTE
-    + f""",
-m AS ({MONTH_MART}), v AS ({VISITOR_MART}), t AS ({TRAFFIC_MART}), d AS ({DEVICE_MART})""",
-    """SELECT 'month' AS grouping, month_name, NULL::VARCHAR AS visitor_type, NULL::INTEGER AS traffic_type,
-  NULL::INTEGER AS browser, NULL::INTEGER AS operating_systems, sessions, conversions, conversion_rate FROM m
-UNION ALL SELECT 'visitor', NULL, visitor_type, NULL, NULL, NULL, sessions, conversions, conversion_rate FROM v
-UNION ALL SELECT 'traffic', NULL, NULL, traffic_type, NULL, NULL, sessions, conversions, conversion_rate FROM t
-UNION ALL SELECT 'device', NULL, NULL, NULL, browser, operating_systems, sessions, conversions, conversion_rate FROM d
-UNION ALL SELECT 'all', NULL, NULL, NULL, NULL, NULL, count(*), CAST(sum(converted) AS BIGINT),
-  CAST(sum(converted) AS DOUBLE) / count(*) FROM fct_sessions""",
-)
-
 VALIDATE_EXPORT_FILES = f"""
 WITH names AS (
   SELECT export_file, n FROM (
@@ -442,100 +222,6 @@ STREAM_DAILY_SESSIONS = _with(
 FROM (SELECT DISTINCT ON (export_file, line_no) * FROM landed) WHERE session_start IS NOT NULL GROUP BY 1""",
 )
 
-EXPORT_MARTS = _with(
-    STAR_CTE,
-    f"""SELECT 'mart_conversion_by_month' AS mart, count(*) AS rows FROM ({MONTH_MART})
-UNION ALL SELECT 'mart_conversion_by_visitor', count(*) FROM ({VISITOR_MART})
-UNION ALL SELECT 'mart_conversion_by_traffic', count(*) FROM ({TRAFFIC_MART})
-UNION ALL SELECT 'mart_conversion_by_device', count(*) FROM ({DEVICE_MART})
-UNION ALL SELECT 'mart_behavior_summary', count(*) FROM ({BEHAVIOUR_MART})""",
-)
-
-
-FEATURES_CTE = STAR_CTE + """,
-feature_table AS (
-  SELECT f.session_id, f.administrative, f.administrative_duration, f.informational, f.informational_duration,
-    f.product_related, f.product_related_duration, f.bounce_rates, f.exit_rates, f.page_values, f.special_day,
-    CAST(f.total_pageviews AS DOUBLE) AS total_pageviews, f.total_duration, f.avg_duration_per_page,
-    dv.operating_systems, dv.browser, g.region, t.traffic_type, v.visitor_type, d.month_name, d.is_weekend,
-    f.converted
-  FROM fct_sessions f
-  JOIN dim_date d USING (date_id) JOIN dim_visitor v USING (visitor_id) JOIN dim_device dv USING (device_id)
-  JOIN dim_geo g USING (geo_id) JOIN dim_traffic t USING (traffic_id)
-),
-model_rows AS (
-  SELECT * FROM feature_table
-  WHERE converted IN (0, 1) AND administrative IS NOT NULL AND administrative_duration IS NOT NULL
-    AND informational IS NOT NULL AND informational_duration IS NOT NULL AND product_related IS NOT NULL
-    AND product_related_duration IS NOT NULL AND bounce_rates IS NOT NULL AND exit_rates IS NOT NULL
-    AND page_values IS NOT NULL AND special_day IS NOT NULL AND total_pageviews IS NOT NULL
-    AND total_duration IS NOT NULL AND avg_duration_per_page IS NOT NULL
-)"""
-
-_NUMERIC = ["administrative", "administrative_duration", "informational", "informational_duration",
-            "product_related", "product_related_duration", "bounce_rates", "exit_rates", "page_values",
-            "special_day", "total_pageviews", "total_duration", "avg_duration_per_page"]
-
-FEATURE_TABLE = _with(FEATURES_CTE, "SELECT * FROM feature_table")
-
-TRAINING_SUMMARY = _with(
-    FEATURES_CTE,
-    """SELECT CAST(count(*) - ceil(count(*) / 5.0) AS BIGINT) AS train_rows,
-  CAST(ceil(count(*) / 5.0) AS BIGINT) AS test_rows, avg(CAST(converted AS DOUBLE)) AS positive_rate
-FROM model_rows""",
-)
-
-STANDARDIZE_NUMERIC = _with(
-    FEATURES_CTE,
-    " UNION ALL ".join(
-        f"SELECT {i} AS position, '{c}' AS feature, avg({c}) AS mean, "
-        f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM model_rows"
-        for i, c in enumerate(_NUMERIC)
-    ),
-)
-
-_CATEGORY_VALUES = f"""{FEATURES_CTE},
-cats AS (
-  SELECT DISTINCT 0 AS col_pos, 'operating_systems' AS "column", CAST(operating_systems AS BIGINT) AS num, CAST(operating_systems AS VARCHAR) AS category FROM model_rows WHERE operating_systems IS NOT NULL
-  UNION ALL SELECT DISTINCT 1, 'browser', browser, CAST(browser AS VARCHAR) FROM model_rows WHERE browser IS NOT NULL
-  UNION ALL SELECT DISTINCT 2, 'region', region, CAST(region AS VARCHAR) FROM model_rows WHERE region IS NOT NULL
-  UNION ALL SELECT DISTINCT 3, 'traffic_type', traffic_type, CAST(traffic_type AS VARCHAR) FROM model_rows WHERE traffic_type IS NOT NULL
-  UNION ALL SELECT DISTINCT 4, 'visitor_type', NULL, visitor_type FROM model_rows WHERE visitor_type IS NOT NULL
-  UNION ALL SELECT DISTINCT 5, 'month_name', NULL, month_name FROM model_rows WHERE month_name IS NOT NULL
-  UNION ALL SELECT DISTINCT 6, 'is_weekend', CAST(is_weekend AS BIGINT), CASE WHEN is_weekend THEN 'True' ELSE 'False' END FROM model_rows
-),
-slots AS (
-  SELECT "column", category, CAST(12 + row_number() OVER (ORDER BY col_pos, num NULLS LAST, category) AS INTEGER) AS slot FROM cats
-)"""
-
-ONE_HOT_CATEGORIES = _with(_CATEGORY_VALUES, "SELECT * FROM slots")
-
-FEATURE_NAMES = _with(
-    _CATEGORY_VALUES,
-    " UNION ALL ".join(f"SELECT {i} AS position, '{c}' AS feature" for i, c in enumerate(_NUMERIC))
-    + """ UNION ALL SELECT slot, "column" || '_' || category FROM slots""",
-)
-
-UNSEEN_SCORING_CATEGORIES = _with(
-    _CATEGORY_VALUES + f""",
-req AS (
-  SELECT CAST(OperatingSystems AS VARCHAR) AS os, CAST(Browser AS VARCHAR) AS br, CAST(Region AS VARCHAR) AS rg,
-    CAST(TrafficType AS VARCHAR) AS tt, CASE WHEN VisitorType = 'NA' THEN NULL ELSE VisitorType END AS vt,
-    CASE WHEN Month = 'NA' THEN NULL ELSE Month END AS mo,
-    CASE WHEN ({_flag('Weekend')}) = 1 THEN 'True' ELSE 'False' END AS wk
-  FROM scoring_sessions
-),
-vals AS (
-  SELECT 'operating_systems' AS "column", os AS value FROM req UNION ALL SELECT 'browser', br FROM req
-  UNION ALL SELECT 'region', rg FROM req UNION ALL SELECT 'traffic_type', tt FROM req
-  UNION ALL SELECT 'visitor_type', vt FROM req UNION ALL SELECT 'month_name', mo FROM req
-  UNION ALL SELECT 'is_weekend', wk FROM req
-)""",
-    """SELECT "column", value, count(*) AS requests FROM vals
-WHERE value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM slots s WHERE s."column" = vals."column" AND s.category = vals.value)
-GROUP BY "column", value""",
-)
-
 
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name (lower-case constant names)."""
@@ -544,6 +230,5 @@ def by_query() -> dict[str, str]:
         for name, value in globals().items()
         if name.isupper() and isinstance(value, str) and not name.endswith("_CTE")
         and not name.startswith("_")
-        and name not in {"SESSION_COLUMNS", "MONTH_MART", "VISITOR_MART", "TRAFFIC_MART",
-                         "DEVICE_MART", "BEHAVIOUR_MART"}
+        and name != "SESSION_COLUMNS"
     }

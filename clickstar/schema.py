@@ -66,6 +66,14 @@ _RAW_MEASURES = [
     ("Weekend", T.StringType()),
 ]
 
+# Column name of each landed column that is delivered under another name.
+COLUMN_NAMES = {
+    "SessionKey": "session_key",
+    "SessionStart": "session_start",
+    **dict(zip([name for name, _ in _RAW_MEASURES], SESSION_COLUMNS)),
+    "Revenue": "revenue",
+}
+
 
 def _struct(fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])

@@ -8,9 +8,10 @@ and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickstar import schema as S
-from clickstar.functions.columns import normalize_name
+from clickstar.functions.columns import normalized_header
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,25 +40,38 @@ def read_prior_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column by the header rule; reject empty or clashing names."""
-    names = [normalize_name(c) for c in df.columns]
-    empty = [c for c, n in zip(df.columns, names) if not n]
-    if empty:
-        raise ValueError(f"column names normalise to nothing: {empty}")
-    seen: dict[str, str] = {}
-    for original, name in zip(df.columns, names):
-        if name in seen:
-            raise ValueError(f"columns {seen[name]!r} and {original!r} both normalise to {name!r}")
-        seen[name] = original
-    return df.toDF(*names)
+    """Rename landed columns to their column names; other columns keep theirs."""
+    return df.toDF(*[S.COLUMN_NAMES.get(c, c) for c in df.columns])
+
+
+def _header_groups(spark: SparkSession, path: str) -> dict[tuple[str | None, ...], list[str]]:
+    """The CSV files under ``path`` by their normalised header; exporters share few headers."""
+    names = F.transform(F.split("value", ",", -1), lambda h: normalized_header(h))
+    lines = spark.read.text(path).select("_metadata.file_path", names.alias("names"))
+    # Only a header names this column; data lines hold numbers in its place.
+    headers = lines.where(F.array_contains("names", "bounce_rates")).distinct()
+    grouped = headers.groupBy("names").agg(F.collect_set("file_path").alias("files")).collect()
+    return {tuple(r["names"]): sorted(r["files"]) for r in grouped}
 
 
 def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exporter CSV files (a file, folder or glob) with a header row.
+    """Read exporter CSV files (a file, folder or glob) into typed session columns.
 
-    Every field is read as text and the header rule is applied to the
-    names, so differently spelled headers line up by name; staging then
-    casts by name. No type-inference pass is made over the data.
+    Columns are matched by header name file by file, so order and spelling may
+    differ between files. A column that a file lacks is NULL, one that it
+    carries twice counts once, and unknown ones are left out. Text that does not
+    fit a column's type fails the read.
     """
-    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
-    return normalize_columns(raw)
+    kinds = {S.COLUMN_NAMES[f.name]: f.dataType for f in S.SESSION_EXPORTS_SCHEMA if f.name in S.COLUMN_NAMES}
+    found = None
+    for names, files in _header_groups(spark, path).items():
+        columns = [f"_{i}" for i in range(len(names))]
+        schema = ", ".join(f"{c} string" for c in columns)
+        rows = spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("mode", "FAILFAST").csv(files)
+        part = rows.select(*[
+            (F.col(columns[names.index(n)]) if n in names else F.lit(None)).cast(kind).alias(n) for n, kind in kinds.items()
+        ])
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        raise ValueError(f"no session export with a header under {path}")
+    return found
