@@ -9,8 +9,7 @@ there are compared by their exact inner product.
 Hashing sees directions only, so vectors are kept in bands of similar length,
 where the nearest direction is the largest inner product, and a query looks
 into every band. Equal vectors are searched once. A query that finds too few
-vectors is compared with all of them, as is every query where there are fewer
-vectors than buckets.
+vectors is compared with all of them, as is every query of a small table.
 """
 
 from __future__ import annotations
@@ -27,15 +26,17 @@ from clickstar.session import run_dir, shuffle_partitions
 
 NEAREST = 20
 TABLES = 24
-PROBES = 72
+PROBES = 112
 AXES = 64
 SEED = 42
+# Tables of fewer vectors are compared in full: hashing would save nothing.
+SMALL = 4096
 # Bands of length per factor of two.
 BANDS = 4
 # Most vectors of a bucket group compared in one task; larger groups are split.
 GROUP = 20_000
 # Candidate pairs held in a task before only the best are kept.
-HELD_PAIRS = 500_000
+HELD_PAIRS = 1_000_000
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -207,7 +208,7 @@ def _search(points: DataFrame, queries: DataFrame, bands: list[tuple[int, int]],
     parts = placed.groupBy("place").count().select("place", F.ceil(F.col("count") / GROUP).cast("long").alias("parts"))
     parts = F.broadcast(parts)
     salted = placed.join(parts, "place").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    sought = _hashed(queries, bands, query=True).join(parts, "place")
+    sought = _hashed(queries.repartition(shuffle_partitions(spark), "id"), bands, query=True).join(parts, "place")
     sought = sought.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     both = salted.select(*placed.columns, "part").union(sought.select(*placed.columns, "part"))
     split = both.withColumn("place", F.shiftleft("place", 24) + F.col("part")).drop("part")
@@ -251,7 +252,7 @@ def nearest(df: DataFrame, is_query: Column, most: int = NEAREST) -> DataFrame:
     # One row per vector size and band: the range of a double's exponent bounds their number.
     bands = sorted((r["size"], r["band"]) for r in rows.select("size", "band").distinct().collect())
 
-    if rows.count() < (2 * AXES) ** 2:
+    if rows.count() < SMALL:
         found = _compare_all(points, classes, most + 1)
     else:
         found = _search(points, classes, bands, most + 1, folder)

@@ -136,7 +136,7 @@ def _fragments(marked: DataFrame, text: str, parts: int) -> DataFrame:
         for batch in rows:
             first: dict[bytes, tuple[int, int]] = {}
             removed = []
-            for doc, text_bytes, runs in zip(*(batch.column(n).to_pylist() for n in ("doc_id", text, "runs"))):
+            for doc, text_bytes, runs in zip(*(batch.column(n).to_pylist() for n in ("doc_id", text, "_runs"))):
                 for run in runs or ():
                     start, count = run >> 16, run & 255
                     fragment = text_bytes[start : start + count + LENGTH - 1]
@@ -294,7 +294,7 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     bound_batches(spark)
     found = _anchor_rows(df.where("doc_id is not null").select(F.col("doc_id").cast("long"), text))
     often = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    runs = found.withColumn("often", often).where("often").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+    runs = found.withColumn("often", often).where("often").groupBy("doc_id").agg(F.collect_list("run").alias("_runs"))
     parts = shuffle_partitions(spark)
     # Both joins keep all rows and columns of ``df``, so that its texts are shuffled once for both.
     fragments = _fragments(df.join(runs, "doc_id", "left"), text, parts).repartitionById(parts, F.col("part"))

@@ -145,6 +145,8 @@ def write_archives(df: DataFrame, folder: str, captured: str = CAPTURED) -> Data
             yield close_bundle(part)
 
     written = rows.mapInArrow(write, "page_id long, bundle string, frame int, offset long, length long")
+    store, path = located(f"{folder}/bundles")
+    store.create_dir(path, recursive=True)
     written.write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
@@ -190,7 +192,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    located(folder)
     bundles = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(f"{folder}/bundles")
     return bundles.select("content").mapInArrow(read, schema)
 
