@@ -10,20 +10,23 @@ from clickstar.sources import sinks
 from clickstar.sources.exports import read_sessions_csv
 
 
-def test_exporter_csv_headers_line_up_by_name(spark, scratch):
-    # Made-up exporter file for the test: spaced and camel-case headers, a Notes column.
-    path = os.path.join(scratch, "export.csv")
-    with open(path, "w") as f:
-        f.write("SessionKey,Product Related Duration, Bounce Rates (%) ,pageValues,Month,Weekend,Notes\n")
-        f.write("s0000000000000001,12.5,0.02,0,June,TRUE,first\n")
-        f.write("s0000000000000002,,0.2,3.5, Mar ,0,\n")
-    df = read_sessions_csv(spark, path)
-    assert df.columns == [
-        "session_key", "product_related_duration", "bounce_rates", "page_values", "month", "weekend", "notes"
+def test_exporter_csv_columns_line_up_by_name(spark, scratch):
+    # Made-up exporter files for the test: other column order, spelling and an extra column.
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    files = {
+        "a.csv": "SessionKey,Product Related Duration, Bounce Rates (%) ,pageValues,Month,Browser,Notes\ns1,12.5,0.02,0,June,2,x\n",
+        "b.csv": "Month,browser,PageValues,BounceRates,ProductRelated_Duration,SessionKey\nMay,3,3.5,0.2,,s2\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    df = read_sessions_csv(spark, folder)
+    assert dict(df.dtypes)["browser"] == "int" and dict(df.dtypes)["page_values"] == "double"
+    columns = ["session_key", "product_related_duration", "bounce_rates", "page_values", "month", "browser", "revenue"]
+    assert sorted(tuple(r) for r in df.select(columns).collect()) == [
+        ("s1", 12.5, 0.02, 0.0, "June", 2, None), ("s2", None, 0.2, 3.5, "May", 3, None)
     ]
-    rows = df.collect()
-    assert rows[0]["product_related_duration"] == "12.5" and rows[1]["product_related_duration"] is None
-    assert rows[1]["month"] == " Mar "
 
 
 def test_exported_marts_read_back_exactly_and_in_order(spark, sf001, scratch):

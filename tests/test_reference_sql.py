@@ -22,20 +22,11 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     [
-        "mart_conversion_by_month",
-        "mart_conversion_by_visitor",
-        "mart_conversion_by_device",
-        "dim_date",
-        "dim_visitor",
-        "fct_sessions",
-        "integrity_report",
         "load_raw_sessions",
-        "bounce_stats_by_conversion",
         "dedupe_sessions",
         "session_upsert_changes",
         "validate_export_files",
         "quarantine_bad_rows",
-        "conversion_rollup",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):

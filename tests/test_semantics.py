@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from clickstar.functions.columns import coerce_flag, month_number, normalize_name, weekend_flag
+from clickstar.functions.columns import coerce_flag, month_number, normalized_header, weekend_flag
 from clickstar.plans import evaluation as E
 from clickstar.plans import features as FT
 from clickstar.plans import ingest, quality, warehouse
@@ -53,11 +53,16 @@ def test_weekend_flag_is_true_only_for_one(spark):
 
 
 def test_header_rule(spark):
-    assert normalize_name("ProductRelated_Duration") == "product_related_duration"
-    assert normalize_name("Product Related Duration") == "product_related_duration"
-    assert normalize_name("productRelatedDuration") == "product_related_duration"
-    assert normalize_name(" Bounce Rates (%) ") == "bounce_rates"
-    assert normalize_name("SessionKey") == "session_key"
+    want = {
+        "ProductRelated_Duration": "product_related_duration",
+        "Product Related Duration": "product_related_duration",
+        "productRelatedDuration": "product_related_duration",
+        " Bounce Rates (%) ": "bounce_rates",
+        "SessionKey": "session_key",
+        " ": None,
+    }
+    df = spark.createDataFrame([(h,) for h in want], "h string")
+    assert {r[0]: r[1] for r in df.select("h", normalized_header(F.col("h"))).collect()} == want
 
 
 def test_date_ids_follow_alphabetical_months_nulls_last(spark):
