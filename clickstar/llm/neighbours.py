@@ -99,12 +99,16 @@ def _compare(rows: DataFrame, most: int) -> DataFrame:
         held: list[np.ndarray] = []
         pairs = 0
 
-        def nearest() -> pa.RecordBatch:
+        def keep_best() -> None:
             nonlocal held, pairs
-            query, vec, score = (np.concatenate(x) for x in zip(*held)) if held else (np.empty(0, np.int64),) * 2 + (np.empty(0),)
+            query, vec, score = (np.concatenate(x) for x in zip(*held))
             kept = best_pairs(query, vec, score, most)
-            held, pairs = [], 0
-            return pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (query, vec, score)], ["query", "vec_id", "score"])
+            held, pairs = [(query[kept], vec[kept], score[kept])], len(kept)
+
+        def release() -> pa.RecordBatch:
+            nonlocal held, pairs
+            columns, held, pairs = held[0], [], 0
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["query", "vec_id", "score"])
 
         place, known, wanted, vectors = None, [], [], []
         for batch in batches:
@@ -135,9 +139,13 @@ def _compare(rows: DataFrame, most: int) -> DataFrame:
                     held.append((mine[q], ids[middle:b][v], (query_vectors[q] * found[v]).sum(axis=1)))
                     pairs += len(q)
                     if pairs > HELD_PAIRS:
-                        yield nearest()
+                        keep_best()
+                        # With very many queries even the best pairs are let go, to be merged later.
+                        if pairs > HELD_PAIRS // 2:
+                            yield release()
         if held:
-            yield nearest()
+            keep_best()
+            yield release()
 
     placed = rows.repartition(shuffle_partitions(rows.sparkSession), "place").sortWithinPartitions("place", "is_vector")
     return placed.mapInArrow(compare, "query long, vec_id long, score double")
