@@ -83,8 +83,8 @@ def test_surrogate_keys_number_nulls_last_on_both_paths(spark):
 def test_broadcast_only_below_the_size_check(spark):
     dim = spark.range(10).withColumnRenamed("id", "k")
     fact = spark.range(100).select((F.col("id") % 10).alias("k"))
-    small = fact.join(bounded_broadcast(dim, max_rows=100), "k")
-    large = fact.join(bounded_broadcast(dim, max_rows=5), "k")
+    small = fact.join(bounded_broadcast(dim, max_bytes=10_000), "k")
+    large = fact.join(bounded_broadcast(dim, max_bytes=5), "k")
     small_plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small_plan or "BroadcastExchange" in small_plan
     assert large.count() == small.count() == 100
