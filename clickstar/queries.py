@@ -22,6 +22,7 @@ from clickstar.plans import (
     models,
     quality,
     refresh,
+    visitors,
     warehouse,
 )
 from clickstar.session import run_dir
@@ -31,6 +32,7 @@ from clickstar.sources import sinks
 from clickstar.sources.exports import (
     read_export_manifest,
     read_session_exports,
+    read_session_visitors,
     table_path,
 )
 
@@ -300,6 +302,19 @@ def conversion_by_export_day(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.conversion_by_export_day(_exports(spark, folder))
 
 
+# Visitors ------------------------------------------------------------------
+
+
+def visitor_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each session's visitor had come and bought before, as known when it began."""
+    return visitors.visitor_history(_exports(spark, folder), read_session_visitors(spark, table_path(folder, "session_visitors")))
+
+
+def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of raw user events, with the user's history before each."""
+    return visitors.sessionize_events(spark.read.parquet(table_path(folder, "events")))
+
+
 # Model inputs --------------------------------------------------------------
 
 

@@ -34,6 +34,16 @@ def read_scoring_sessions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.SCORING_SESSIONS_SCHEMA).parquet(path)
 
 
+def read_session_visitors(spark: SparkSession, path: str) -> DataFrame:
+    """The visitor behind each session key."""
+    return spark.read.schema("SessionKey string, visitor_key long").parquet(path)
+
+
+def read_scoring_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Purchase outcomes of scoring requests, as flag text."""
+    return spark.read.schema("request_id long, known_at timestamp, Revenue string").parquet(path)
+
+
 def read_prior_metrics(spark: SparkSession, path: str) -> DataFrame:
     """The stored model-metrics document as one row."""
     return spark.read.schema(S.METRICS_DOCUMENT_SCHEMA).parquet(path)
