@@ -107,6 +107,10 @@ def with_group_positions(
     )
     starts = positioned.groupBy(*groups).agg(F.min("_global_pos").alias("_group_start"))
     starts = starts.select(*[F.col(g).alias(f"_start_key{i}") for i, g in enumerate(groups)], "_group_start")
+    # Few groups are looked up on the map side, so that a hot one is not gathered by the join.
+    from clickstar.operators.dimensions import bounded_broadcast
+
+    starts = bounded_broadcast(starts)
     on = [F.col(g).eqNullSafe(F.col(f"_start_key{i}")) for i, g in enumerate(groups)]
     return positioned.join(starts, on).select(
         *df.columns, (F.col("_global_pos") - F.col("_group_start") + 1).alias(name)

@@ -45,7 +45,9 @@ def feature_table(star: Star) -> DataFrame:
         dim = star.dim(name)
         keep = [ID_COLUMNS[name]] + [c for c in dim.columns if c in S.CATEGORICAL_FEATURES]
         df = df.join(dim.select(*keep), ID_COLUMNS[name], "inner")
-    return df.withColumn("total_pageviews", F.col("total_pageviews").cast("double")).select(*FEATURE_COLUMNS)
+    return df.withColumn("total_pageviews", F.col("total_pageviews").cast("double")).select(
+        *[c for c in FEATURE_COLUMNS if c in df.columns or c != "session_id"]
+    )
 
 
 def model_rows(features: DataFrame) -> DataFrame:
@@ -162,16 +164,17 @@ def one_hot_categories(rows: DataFrame) -> DataFrame:
     Categories sort integers numerically, text in binary order and false
     before true; slots follow the 13 numeric slots in column order.
     """
-    parts = None
-    for i, c in enumerate(S.CATEGORICAL_FEATURES):
-        values = rows.where(F.col(c).isNotNull()).select(
+    values = F.array(*[
+        F.struct(
             F.lit(i).alias("_col_pos"),
             F.lit(c).alias("column"),
             _category_order(c).alias("_num"),
             category_text(c).alias("category"),
-        ).distinct()
-        parts = values if parts is None else parts.unionByName(values)
-    slotted = surrogate_keys(parts, ["_col_pos", "_num", "category"], "_slot")
+        )
+        for i, c in enumerate(S.CATEGORICAL_FEATURES)
+    ])
+    found = rows.select(F.inline(values)).where("category is not null").distinct()
+    slotted = surrogate_keys(found, ["_col_pos", "_num", "category"], "_slot")
     return slotted.select(
         "column", "category", (F.col("_slot") + len(S.NUMERIC_FEATURES) - 1).cast("int").alias("slot")
     )

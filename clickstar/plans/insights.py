@@ -13,7 +13,7 @@ from clickstar.operators.aggregates import (
     conversion_measures,
     with_rate,
 )
-from clickstar.operators.positions import with_positions
+from clickstar.operators.positions import with_positions, with_running_totals
 from clickstar.operators.quantiles import approx_quantiles, exact_quantiles
 from clickstar.plans.warehouse import ID_COLUMNS
 
@@ -96,6 +96,35 @@ def conversion_by_special_day(fact: DataFrame) -> DataFrame:
     return mart.orderBy(F.col("special_day").asc_nulls_last())
 
 
+def session_funnel_by_page_group(fact: DataFrame) -> DataFrame:
+    """Sessions that reach each depth of each page group, and how many of them convert.
+
+    A depth is a page count that occurs; ``groups_reached`` counts the page
+    groups a session saw at all. Sessions are counted per exact depth first and
+    then added up from the deepest.
+    """
+    groups = ["administrative", "informational", "product_related"]
+    reached = sum((F.when(F.col(g) > 0, 1).otherwise(0) for g in groups), F.lit(0))
+    depths = F.array(*[
+        F.struct(F.lit(name).alias("page_group"), count.cast("double").alias("depth"))
+        for name, count in [(g, F.col(g)) for g in groups] + [("groups_reached", reached)]
+    ])
+    counts = fact.select(F.inline(depths), "converted").where("depth is not null").groupBy("page_group", "depth").agg(
+        F.count("*").alias("sessions"), F.sum(F.coalesce("converted", F.lit(0))).alias("conversions"), F.count("converted").alias("labelled")
+    ).checkpoint()
+    totals = counts.groupBy("page_group").agg(F.sum("sessions").alias("counted"))
+    deeper = with_running_totals(
+        counts.where("depth > 0"), [F.col("depth").desc()], ["sessions", "conversions", "labelled"], groups=["page_group"]
+    )
+    return with_rate(deeper.join(F.broadcast(totals), "page_group").select(
+        "page_group",
+        "depth",
+        F.col("cum_sessions").alias("sessions"),
+        safe_ratio(F.col("cum_sessions"), F.col("counted")).alias("share"),
+        F.when(F.col("cum_labelled") > 0, F.col("cum_conversions")).alias("conversions"),
+    ))
+
+
 def _segments(fact: DataFrame, visitor_dim: DataFrame, traffic_dim: DataFrame) -> DataFrame:
     joined = fact.join(visitor_dim, ID_COLUMNS["visitor"]).join(traffic_dim, ID_COLUMNS["traffic"])
     return conversion_by(joined, ["visitor_type", "traffic_type"])

@@ -19,7 +19,7 @@ from clickstar.functions.columns import coerce_flag, missing_as_null, weekend_fl
 from clickstar.plans import evaluation as E
 from clickstar.plans import features as FT
 from clickstar.plans import ingest, models
-from clickstar.session import run_dir
+from clickstar.session import job_dir
 from clickstar.sources import sinks
 from clickstar.sources.exports import normalize_columns, read_prior_metrics, read_scoring_sessions, table_path
 
@@ -37,6 +37,11 @@ class TrainingRun:
     metrics_path: str
     summary: DataFrame
 
+    @property
+    def scores_path(self) -> str:
+        """Where the scores that these models gave to scoring requests are stored."""
+        return f"{self.model_dir.rsplit('/', 1)[0]}/scores"
+
 
 _RUNS: dict[tuple, TrainingRun] = {}
 
@@ -49,9 +54,12 @@ def landed_version(spark: SparkSession, folder: str) -> int:
     return files.distinct().agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
 
 
-def model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Model rows of the feature table built from the landed sessions."""
-    star = ingest.star_from_folder(spark, folder, with_ids=True)
+def model_rows(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Model rows of the feature table built from the landed sessions.
+
+    Without ids the sessions need not be numbered, which saves a shuffle of them all.
+    """
+    star = ingest.star_from_folder(spark, folder, with_ids)
     return FT.model_rows(FT.feature_table(star))
 
 
@@ -65,7 +73,7 @@ def train(spark: SparkSession, folder: str, max_depth: int = models.FOREST_MAX_D
     split = split_rows(spark, folder).cache()
     train_rows = split.where(~F.col("is_test"))
     fitted = models.fit_models(train_rows, max_depth)
-    base = run_dir(spark, "training")
+    base = job_dir(spark, "training")
     model_dir = f"{base}/models"
     models.save_models(fitted, model_dir)
     summary = FT.training_summary(split)
@@ -89,7 +97,7 @@ def full_fit(spark: SparkSession, folder: str, which: tuple[str, ...]) -> models
     """The named models fitted on all model rows, once per application and folder."""
     key = (spark.sparkContext.applicationId, folder, landed_version(spark, folder), which)
     if key not in _FULL_FITS:
-        _FULL_FITS[key] = models.fit_models(model_rows(spark, folder), which=which)
+        _FULL_FITS[key] = models.fit_models(model_rows(spark, folder, with_ids=False), which=which)
     return _FULL_FITS[key]
 
 
@@ -199,6 +207,47 @@ def score_requests(scoring: DataFrame, pipelines: dict) -> DataFrame:
     )
 
 
+def serve_scores(spark: SparkSession, folder: str, run: TrainingRun) -> DataFrame:
+    """Score all requests and store the scores, and how many requests stayed unscored, beside the models."""
+    scores = score_requests(read_scoring(spark, folder), models.load_models(run.model_dir))
+    stored = sinks.replace_table(scores, run.scores_path)
+    unscored = stored.agg(F.count("*").alias("requests"), F.count_if(F.col("lr_score").isNull()).alias("unscored"))
+    sinks.replace_table(unscored, f"{run.scores_path}_counts")
+    return stored
+
+
+def served_scores(spark: SparkSession, folder: str, run: TrainingRun) -> DataFrame:
+    """The stored scores of the requests; they are scored only if that never happened."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run.scores_path}/_SUCCESS")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.parquet(run.scores_path)
+    return serve_scores(spark, folder, run)
+
+
+def accuracy_of_served(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Judge stored scores by what became of the scored sessions.
+
+    Requests without a score count nowhere; those whose outcome is missing
+    or neither 0 nor 1 are counted as awaiting.
+    """
+    known = outcomes.select("request_id", coerce_flag(F.col("Revenue"), "revenue").alias("actual"))
+    each = F.inline(F.array(
+        F.struct(F.lit(models.LOGISTIC).alias("model"), F.col("lr_score").alias("score")),
+        F.struct(F.lit(models.FOREST).alias("model"), F.col("rf_score").alias("score")),
+    ))
+    rows = scores.join(known, "request_id", "left").select("actual", each).where("score is not null")
+    counts = rows.groupBy("model").agg(
+        F.count_if(F.col("actual").isin(0, 1)).alias("requests"),
+        F.count_if(F.col("actual") == 1).alias("purchases"),
+        F.count_if(~F.coalesce(F.col("actual").isin(0, 1), F.lit(False))).alias("awaiting"),
+    )
+    judged = E.compare_models(rows.where(F.col("actual").isin(0, 1))).drop("f1")
+    return counts.join(judged, "model", "left").select(
+        "model", "requests", "purchases", "awaiting", "roc_auc",
+        *[F.coalesce(m, F.lit(0.0)).alias(m) for m in ("precision", "recall")],
+    )
+
+
 def read_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return read_scoring_sessions(spark, table_path(folder, "scoring_sessions"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickstar.plans import (
     deliveries,
+    drift,
     features,
     incremental,
     ingest,
@@ -25,12 +26,13 @@ from clickstar.plans import (
     visitors,
     warehouse,
 )
-from clickstar.session import run_dir
+from clickstar.session import job_dir
 from clickstar.streaming import jobs as streaming
 from clickstar.plans.warehouse import Star
 from clickstar.sources import sinks
 from clickstar.sources.exports import (
     read_export_manifest,
+    read_scoring_outcomes,
     read_session_exports,
     read_session_visitors,
     table_path,
@@ -53,8 +55,8 @@ def _star(spark: SparkSession, folder: str, with_ids: bool = False) -> Star:
 
 
 def load_raw_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered row with normalised names, coerced flags and a session id."""
-    return ingest.raw_sessions(_exports(spark, folder))
+    """Store every delivered row with normalised names, coerced flags and a session id."""
+    return refresh.load_raw_sessions(_exports(spark, folder), job_dir(spark, "raw-sessions"))[0]
 
 
 def assign_session_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,12 +184,16 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file manifest, header, line-count and repeat checks."""
-    return quality.validate_export_files(_manifest(spark, folder), _exports(spark, folder))
+    report = quality.validate_export_files(_manifest(spark, folder), _exports(spark, folder))
+    return sinks.replace_table(report, job_dir(spark, "file-report"))
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines that cannot load cleanly, with reasons."""
-    return quality.quarantine_reasons(_exports(spark, folder))
+    """Store the lines that cannot load cleanly, with reasons, and load the others."""
+    exports, base = _exports(spark, folder), job_dir(spark, "quarantine")
+    bad = sinks.replace_table(quality.quarantine_reasons(exports), f"{base}/lines")
+    refresh.load_raw_sessions(quality.clean_rows(exports, bad), f"{base}/clean_sessions")
+    return bad
 
 
 # Business questions --------------------------------------------------------
@@ -235,6 +241,11 @@ def conversion_by_special_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def session_funnel_by_page_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and conversions at each depth of each page group."""
+    return insights.session_funnel_by_page_group(warehouse.fct_sessions(ingest.staged_from_folder(spark, folder, False), {}))
+
+
 def strongest_segments(spark: SparkSession, folder: str) -> DataFrame:
     """(visitor type, traffic code) segments ranked by rate."""
     star = _star(spark, folder)
@@ -335,17 +346,17 @@ def training_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Scaler mean and population deviation per numeric input, fitted on all model rows."""
-    return features.scaler_parameters(lifecycle.model_rows(spark, folder))
+    return features.scaler_parameters(lifecycle.model_rows(spark, folder, with_ids=False))
 
 
 def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot slots of every observed category, fitted on all model rows."""
-    return features.one_hot_categories(lifecycle.model_rows(spark, folder))
+    return features.one_hot_categories(lifecycle.model_rows(spark, folder, with_ids=False))
 
 
 def feature_names(spark: SparkSession, folder: str) -> DataFrame:
     """Name of each position of the assembled vector."""
-    rows = lifecycle.model_rows(spark, folder)
+    rows = lifecycle.model_rows(spark, folder, with_ids=False)
     return features.feature_names(features.scaler_parameters(rows), features.one_hot_categories(rows))
 
 
@@ -386,7 +397,7 @@ def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weighted_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression with balanced class weights on all model rows."""
-    rows = lifecycle.model_rows(spark, folder)
+    rows = lifecycle.model_rows(spark, folder, with_ids=False)
     return models.class_weighted_coefficients(rows)
 
 
@@ -403,6 +414,8 @@ def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
     run = lifecycle.training_run(spark, folder)
     tables = lifecycle.evaluate(run)
     lifecycle.write_explanations(tables, f"{run.model_dir.rsplit('/', 1)[0]}/evaluation")
+    stored = lifecycle.read_prior(spark, folder).select(F.inline("evaluation"))
+    sinks.write_metrics(sinks.metrics_document(run.summary, stored), run.metrics_path)
     lifecycle.merge_metrics(spark, run.metrics_path, tables["metrics"])
     return tables["metrics"]
 
@@ -424,13 +437,24 @@ def merge_metrics_document(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_new_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' probability and prediction per scoring request."""
-    run = lifecycle.training_run(spark, folder)
-    return lifecycle.score_requests(lifecycle.read_scoring(spark, folder), models.load_models(run.model_dir))
+    return lifecycle.serve_scores(spark, folder, lifecycle.training_run(spark, folder))
+
+
+def model_accuracy_on_scored_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the scores as served, now that purchases are known."""
+    scores = lifecycle.served_scores(spark, folder, lifecycle.training_run(spark, folder))
+    return lifecycle.accuracy_of_served(scores, read_scoring_outcomes(spark, table_path(folder, "scoring_outcomes")))
+
+
+def scoring_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily distribution of scoring inputs against the training rows."""
+    requests = lifecycle.staged_scoring_rows(lifecycle.read_scoring(spark, folder))
+    return drift.scoring_drift(requests, lifecycle.model_rows(spark, folder, with_ids=False))
 
 
 def unseen_scoring_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring category values that never occur in the model rows."""
-    known = features.one_hot_categories(lifecycle.model_rows(spark, folder))
+    known = features.one_hot_categories(lifecycle.model_rows(spark, folder, with_ids=False))
     return lifecycle.unseen_categories(lifecycle.read_scoring(spark, folder), known)
 
 
@@ -443,8 +467,8 @@ def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh into a new run folder; returns the integrity report."""
-    _, report = refresh.build_warehouse(_exports(spark, folder), run_dir(spark, "warehouse"))
+    """Full refresh of the stored warehouse; returns the integrity report."""
+    _, report = refresh.build_warehouse(_exports(spark, folder), job_dir(spark, "warehouse"))
     return report
 
 
@@ -452,12 +476,12 @@ def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the five marts as CSV files; returns rows written per mart."""
     star = _star(spark, folder)
     marts = {name: warehouse.build_mart(star, name) for name in warehouse.MARTS}
-    return refresh.export_marts(marts, run_dir(spark, "marts"))
+    return refresh.export_marts(marts, job_dir(spark, "marts"))
 
 
 def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed file to a current-sessions table; returns the table."""
-    loader = incremental.IncrementalSessionLoad(spark, run_dir(spark, "current-sessions"))
+    loader = incremental.IncrementalSessionLoad(spark, job_dir(spark, "current-sessions"))
     return loader.run(_exports(spark, folder))
 
 
@@ -470,7 +494,7 @@ _INGEST_COLUMNS = [
 
 
 def _ingested_lines(spark: SparkSession, folder: str) -> tuple[streaming.SessionIngestStream, str]:
-    base = run_dir(spark, "stream")
+    base = job_dir(spark, "stream")
     job = streaming.SessionIngestStream(f"{base}/raw", f"{base}/checkpoints/ingest")
     job.start(streaming.read_export_stream(spark, table_path(folder, "session_exports"))).awaitTermination()
     return job, base
@@ -482,24 +506,24 @@ def stream_session_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return job.table(spark).select(*_INGEST_COLUMNS)
 
 
-def _stream_aggregate(spark: SparkSession, folder: str, parts) -> DataFrame:
+def _stream_aggregate(spark: SparkSession, folder: str, name: str, parts) -> DataFrame:
     job, base = _ingested_lines(spark, folder)
     schema = job.table(spark).schema
     lines = streaming.read_lines_stream(spark, job.sink, schema)
     keyed, keys, measures, finish = parts(lines)
-    result = f"{base}/result"
-    streaming.running_aggregate(keyed, keys, measures, result, f"{base}/checkpoints/aggregate", finish).awaitTermination()
+    result = f"{base}/{name}"
+    streaming.running_aggregate(keyed, keys, measures, result, f"{base}/checkpoints/{name}", finish).awaitTermination()
     return spark.read.parquet(result)
 
 
 def stream_conversion_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Running conversion per month label over the streamed lines."""
-    return _stream_aggregate(spark, folder, streaming.conversion_by_month_parts)
+    return _stream_aggregate(spark, folder, "conversion_by_month", streaming.conversion_by_month_parts)
 
 
 def stream_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions and conversions per session-start day over the streamed lines."""
-    return _stream_aggregate(spark, folder, streaming.daily_sessions_parts)
+    return _stream_aggregate(spark, folder, "daily_sessions", streaming.daily_sessions_parts)
 
 
 def stream_windowed_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,7 +538,7 @@ def stream_windowed_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Score streamed scoring requests with the saved models, once each."""
     run = lifecycle.training_run(spark, folder)
-    base = run_dir(spark, "stream-scores")
+    base = job_dir(spark, "stream-scores")
     job = streaming.ScoreStream(models.load_models(run.model_dir), f"{base}/scores", f"{base}/checkpoint")
     job.start(streaming.read_scoring_stream(spark, table_path(folder, "scoring_sessions"))).awaitTermination()
     return spark.read.parquet(f"{base}/scores")

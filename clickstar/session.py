@@ -58,6 +58,16 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, purpose: str) -> str:
+    """Where a job keeps its tables and state.
+
+    With ``spark.clickstar.home`` set it is a fixed folder there, so that a rerun
+    replaces or resumes the run before it; otherwise every run has its own.
+    """
+    home = spark.conf.get("spark.clickstar.home", None)
+    return f"{home.rstrip('/')}/{purpose}" if home else run_dir(spark, purpose)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle parallelism, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
