@@ -11,6 +11,7 @@ its parameters reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -136,10 +137,10 @@ def _category_order(column: str) -> F.Column:
     return F.lit(None).cast("long")
 
 
-def scaler_parameters(rows: DataFrame) -> DataFrame:
+def scaler_parameters(rows: DataFrame, numeric: Sequence[str] = S.NUMERIC_FEATURES) -> DataFrame:
     """Mean and population deviation (1 when 0) of each numeric input."""
     aggs = []
-    for c in S.NUMERIC_FEATURES:
+    for c in numeric:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
     wide = rows.agg(*aggs)
     stacked = F.inline(
@@ -151,7 +152,7 @@ def scaler_parameters(rows: DataFrame) -> DataFrame:
                     F.col(f"m_{c}").alias("mean"),
                     F.when(F.col(f"s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{c}")).alias("scale"),
                 )
-                for i, c in enumerate(S.NUMERIC_FEATURES)
+                for i, c in enumerate(numeric)
             ]
         )
     )
@@ -196,10 +197,11 @@ class Preprocessing:
     means: list[float]
     scales: list[float]
     labels: list[list[str]]
+    numeric: Sequence[str] = tuple(S.NUMERIC_FEATURES)
 
     @property
     def feature_names(self) -> list[str]:
-        names = list(S.NUMERIC_FEATURES)
+        names = list(self.numeric)
         for column, labels in zip(S.CATEGORICAL_FEATURES, self.labels):
             names += [f"{column}_{v}" for v in labels]
         return names
@@ -208,7 +210,7 @@ class Preprocessing:
         """Transformers producing ``features`` from a model-input row."""
         zs = [
             f"(`{c}` - {_sql_double(m)}) / {_sql_double(s)} AS `_z_{c}`"
-            for c, m, s in zip(S.NUMERIC_FEATURES, self.means, self.scales)
+            for c, m, s in zip(self.numeric, self.means, self.scales)
         ]
         texts = []
         for c in S.CATEGORICAL_FEATURES:
@@ -240,7 +242,7 @@ class Preprocessing:
             dropLast=True,
         ).fit(sizes)
         assembler = VectorAssembler(
-            inputCols=[f"_z_{c}" for c in S.NUMERIC_FEATURES] + [f"_v_{c}" for c in S.CATEGORICAL_FEATURES],
+            inputCols=[f"_z_{c}" for c in self.numeric] + [f"_v_{c}" for c in S.CATEGORICAL_FEATURES],
             outputCol="features",
             handleInvalid="keep",
         )
@@ -256,19 +258,20 @@ def _sql_double(x: float) -> str:
     return f"CAST({float(x)!r} AS DOUBLE)"
 
 
-def fit_preprocessing(rows: DataFrame) -> Preprocessing:
+def fit_preprocessing(rows: DataFrame, numeric: Sequence[str] = S.NUMERIC_FEATURES) -> Preprocessing:
     """Fit the scaler and the category labels on ``rows``.
 
-    Only 26 scaler numbers and the category lists reach the driver.
+    Only two scaler numbers per numeric input and the category lists reach the driver.
     """
-    params = scaler_parameters(rows).orderBy("position").collect()
+    params = scaler_parameters(rows, numeric).orderBy("position").collect()
     cats = one_hot_categories(rows).orderBy("slot").collect()
     labels: list[list[str]] = [[] for _ in S.CATEGORICAL_FEATURES]
     index = {c: i for i, c in enumerate(S.CATEGORICAL_FEATURES)}
     for r in cats:
         labels[index[r["column"]]].append(r["category"])
     return Preprocessing(
-        means=[r["mean"] for r in params], scales=[r["scale"] for r in params], labels=labels
+        means=[r["mean"] for r in params], scales=[r["scale"] for r in params], labels=labels,
+        numeric=tuple(numeric),
     )
 
 

@@ -22,6 +22,7 @@ from clickstar.plans import (
     lifecycle,
     models,
     quality,
+    refits,
     refresh,
     visitors,
     warehouse,
@@ -458,6 +459,19 @@ def unseen_scoring_categories(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.unseen_categories(lifecycle.read_scoring(spark, folder), known)
 
 
+def backtest_models_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models, trained on the first year, judged on each later month."""
+    return refits.backtest_by_month(_exports(spark, folder), job_dir(spark, "backtest"))
+
+
+def train_with_visitor_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models with and without the visitor's history, on the same held-out rows."""
+    run = lifecycle.training_run(spark, folder)
+    keys = ingest.raw_sessions(_exports(spark, folder)).select("session_id", "session_key")
+    base = models.load_models(run.model_dir)
+    return refits.refit_with_history(run.split, keys, visitor_history(spark, folder), base, job_dir(spark, "history-models"))
+
+
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """k-fold cross-validation over a small grid for both classifiers."""
     return models.cross_validate(lifecycle.model_rows(spark, folder))

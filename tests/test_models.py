@@ -45,3 +45,40 @@ def test_reloaded_models_score_identically(spark, sf001):
     assert len(rows) == 2
     for r in rows:
         assert r["rows_scored"] > 0 and r["max_abs_difference"] == 0.0
+
+
+def test_backtest_covers_every_later_month_with_both_models(spark, sf001):
+    rows = q.backtest_models_by_month(spark, sf001).collect()
+    of = {}
+    for r in rows:
+        of.setdefault(r["month_start"], {})[r["model"]] = (r["test_rows"], r["conversions"])
+        assert r["month_start"].year == 2026 and r["month_start"].day == 1
+        assert r["roc_auc"] is None or 0 <= r["roc_auc"] <= 1
+    assert len(of) == 12
+    assert all(len(m) == 2 and len(set(m.values())) == 1 for m in of.values())
+
+
+def test_history_refit_is_judged_on_the_same_rows(spark, sf001):
+    held_out = q.training_summary(spark, sf001).first()["test_rows"]
+    rows = q.train_with_visitor_history(spark, sf001).collect()
+    assert sorted(r["model"] for r in rows) == ["logistic_regression", "random_forest"]
+    for r in rows:
+        assert r["test_rows"] == held_out
+        assert 0 <= r["base_roc_auc"] <= 1 and 0 <= r["history_roc_auc"] <= 1
+
+
+def test_scores_are_stored_once_per_request_and_judged_as_stored(spark, sf001):
+    scored = q.score_new_sessions(spark, sf001)
+    rows = scored.collect()
+    assert len({r["request_id"] for r in rows}) == len(rows)
+    assert any(r["lr_score"] is None for r in rows)
+    assert all((r["lr_predicted"], r["rf_predicted"]) == (None, None) for r in rows if r["lr_score"] is None)
+    served = sum(r["lr_score"] is not None for r in rows)
+    for r in q.model_accuracy_on_scored_requests(spark, sf001).collect():
+        assert r["requests"] + r["awaiting"] == served and 0 < r["purchases"] < r["requests"]
+
+
+def test_evaluation_keeps_the_document_entries_of_other_models(spark, sf001):
+    entries = {r["model"]: r["replaced"] for r in q.merge_metrics_document(spark, sf001).collect()}
+    assert entries.pop("logistic_regression") and entries.pop("random_forest")
+    assert entries and not any(entries.values())
