@@ -7,8 +7,9 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickstar import schema as S
 from clickstar.functions.columns import normalized_header
@@ -54,16 +55,51 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[S.COLUMN_NAMES.get(c, c) for c in df.columns])
 
 
-def _header_groups(spark: SparkSession, path: str) -> dict[tuple[str | None, ...], list[str]]:
+def header_groups(spark: SparkSession, path: str) -> dict[tuple[str | None, ...], list[str]]:
     """The CSV files under ``path`` by their normalised header; exporters share few headers."""
     names = F.transform(F.split("value", ",", -1), lambda h: normalized_header(h))
-    lines = spark.read.text(path).select("_metadata.file_path", names.alias("names"))
-    # Only a header names this column; data lines hold numbers in its place.
-    headers = lines.where(F.array_contains("names", "bounce_rates")).distinct()
-    grouped = headers.groupBy("names").agg(F.collect_set("file_path").alias("files")).collect()
+    lines = spark.read.text(path).select(
+        "_metadata.file_path", "_metadata.file_block_start", names.alias("names"), F.monotonically_increasing_id().alias("place")
+    )
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("names", "place").alias("names"))
+    grouped = first.groupBy("names").agg(F.collect_set("file_path").alias("files")).collect()
     return {tuple(r["names"]): sorted(r["files"]) for r in grouped}
 
 
+def header_fault(names: tuple[str | None, ...]) -> str | None:
+    """Why a file with this header cannot be loaded, or None if it can."""
+    missing = sorted(set(S.REQUIRED_HEADER_COLUMNS) - set(names))
+    repeated = sorted(n for n in S.REQUIRED_HEADER_COLUMNS if names.count(n) > 1)
+    faults = [f"{what} {', '.join(which)}" for what, which in (("lacks", missing), ("repeats", repeated)) if which]
+    return "; ".join(faults) or None
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """CSV text as a value of ``kind``; empty text is NULL, unreadable text fails the read."""
+    text = F.nullif(text, F.lit(""))
+    if isinstance(kind, T.StringType):
+        return text
+    value = text.try_cast(kind)
+    unreadable = F.raise_error(F.concat(F.lit(f"not a {kind.simpleString()}: "), text)).cast(kind)
+    return F.when(text.isNotNull() & value.isNull(), unreadable).otherwise(value)
+
+
+def read_grouped_csv(spark: SparkSession, groups: dict[tuple[str | None, ...], list[str]]) -> DataFrame:
+    """Session rows of CSV files grouped by header, with the name of each row's file as ``export_file``."""
+    kinds = {S.COLUMN_NAMES[f.name]: f.dataType for f in S.SESSION_EXPORTS_SCHEMA if f.name in S.COLUMN_NAMES}
+    found = spark.createDataFrame([], T.StructType([T.StructField("export_file", T.StringType())] + [T.StructField(n, k) for n, k in kinds.items()]))
+    for names, files in groups.items():
+        columns = [f"_{i}" for i in range(len(names))]
+        reader = spark.read.schema(", ".join(f"{c} string" for c in columns)).option("header", True).option("mode", "FAILFAST")
+        # Quoted text may hold quotes, written twice, and line breaks.
+        rows = reader.option("multiLine", True).option("escape", '"').csv(files)
+        found = found.unionByName(rows.select(F.col("_metadata.file_name").alias("export_file"), *[
+            _typed(F.col(columns[names.index(n)]) if n in names else F.lit(None).cast("string"), kind).alias(n)
+            for n, kind in kinds.items()
+        ]))
+    return found
+
+
 def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exporter CSV files (a file, folder or glob) into typed session columns.
 
@@ -72,16 +108,4 @@ def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
     carries twice counts once, and unknown ones are left out. Text that does not
     fit a column's type fails the read.
     """
-    kinds = {S.COLUMN_NAMES[f.name]: f.dataType for f in S.SESSION_EXPORTS_SCHEMA if f.name in S.COLUMN_NAMES}
-    found = None
-    for names, files in _header_groups(spark, path).items():
-        columns = [f"_{i}" for i in range(len(names))]
-        schema = ", ".join(f"{c} string" for c in columns)
-        rows = spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("mode", "FAILFAST").csv(files)
-        part = rows.select(*[
-            (F.col(columns[names.index(n)]) if n in names else F.lit(None)).cast(kind).alias(n) for n, kind in kinds.items()
-        ])
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        raise ValueError(f"no session export with a header under {path}")
-    return found
+    return read_grouped_csv(spark, header_groups(spark, path))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from clickstar import queries as q
+from clickstar import schema as S
 from clickstar.plans import refresh, warehouse
 from clickstar.plans.ingest import star_from_folder
 from clickstar.sources import sinks
@@ -56,3 +58,32 @@ def test_metrics_document_round_trip(spark, sf001, scratch):
     sinks.write_metrics(sinks.metrics_document(summary), path)
     row = sinks.read_metrics(spark, path).first()
     assert (row["train_rows"], row["test_rows"], row["positive_rate"]) == (80, 20, 0.15)
+
+
+def test_csv_load_sets_faulty_files_aside_and_keeps_text_whole(spark, scratch):
+    # Made-up exporter files for the test: one lacks a column, one has quotes and line breaks in a text.
+    names = list(S.COLUMN_NAMES)
+    values = dict.fromkeys(names, "") | {"SessionKey": "s1", "VisitorType": '"a ""b"",\nc "', "Weekend": "TRUE", "Month": "NA", "Region": "3"}
+    os.makedirs(os.path.join(scratch, "in"))
+    for file, kept in {"good.csv": names[::-1], "short.csv": names[1:], "twice.csv": [*names, "page values"]}.items():
+        with open(os.path.join(scratch, "in", file), "w") as f:
+            f.write(",".join(kept) + "\n" + ",".join(values.get(n, "") for n in kept) + "\n")
+    rows = refresh.load_csv_exports(spark, os.path.join(scratch, "in"), scratch).collect()
+    assert [(r.session_id, r.export_file, r.session_key, r.visitor_type, r.weekend, r.month, r.region) for r in rows] == [
+        (1, "good.csv", "s1", 'a "b",\nc ', 1, None, 3)
+    ]
+    aside = {r.export_file: r.reason for r in spark.read.parquet(f"{scratch}/set_aside").collect()}
+    assert aside == {"short.csv": "lacks session_key", "twice.csv": "repeats page_values"}
+
+
+def test_jobs_with_a_home_replace_and_resume_their_tables(spark, sf001, scratch):
+    spark.conf.set("spark.clickstar.home", scratch)
+    try:
+        first = q.export_marts(spark, sf001).collect()
+        assert q.export_marts(spark, sf001).collect() == first
+        assert "mart_conversion_by_month.csv" in os.listdir(os.path.join(scratch, "marts"))
+        q.incremental_session_load(spark, sf001)
+        q.incremental_session_load(spark, sf001)
+        assert len([f for f in os.listdir(os.path.join(scratch, "current-sessions", "current")) if f.startswith("batch=")]) == 1
+    finally:
+        spark.conf.unset("spark.clickstar.home")
