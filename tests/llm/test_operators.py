@@ -251,3 +251,18 @@ def test_mixture_meets_every_margin(spark, sf01, docs, empty):
     margins = mixing.document_margins()
     assert mixing.sampling(docs, margins, mixing.word_count("text")).count() == docs.count()
     assert mixing.sampling(empty, margins, mixing.word_count("text")).count() == 0
+
+
+def test_small_source_does_not_set_the_rate_of_others(spark):
+    rows = [(i, "web" if i % 3 else "books", 100) for i in range(3000)]
+    tiny = [(3000, "new", 10)]
+    source, size = {"source": F.col("source")}, F.col("size")
+    frame = lambda data: spark.createDataFrame(data, "doc_id long, source string, size long")
+    before = mixing.sampling(frame(rows), source, size).agg(F.avg("probability")).first()[0]
+    found = mixing.sampling(frame(rows + tiny), source, size).toPandas().set_index("doc_id")
+    assert found.probability[:2999].mean() == pytest.approx(before, abs=0.001)
+    assert found.probability[3000] == pytest.approx(1)
+    # A budget is met in full, also where a source has less than its share.
+    found = mixing.sampling(frame(rows + tiny), source, size, budget=200_000).toPandas()
+    assert (found.probability * found.n_tokens).sum() == pytest.approx(200_000)
+    assert mixing.sampling(frame(rows + tiny), source, size, budget=1e9).where("not selected").count() == 0
