@@ -132,12 +132,20 @@ def test_context_tree_gives_probabilities_and_exact_baseline(spark, docs, empty)
         assert (r.n_tokens, r.n_known) == (len(words[r.doc_id]), sum(w in counts for w in words[r.doc_id]))
     assert context_tree.score_documents(empty, held).count() == 0
     # The chances of all 256 next bytes add up to one, after known and unknown contexts.
-    table = context_tree.build_table(context_tree.tree_nodes(
-        context_tree.corpus_counts(docs.select("text")).where("not word").select("key", "n")
-    ))
-    for before in (b"und d", b"qqqqq", b"\xff" * 5):
-        codes = (np.uint64(int.from_bytes(before, "big")) << np.uint64(8)) + np.arange(256, dtype=np.uint64)
-        assert (10 ** context_tree.log_chances(table, codes)).sum() == pytest.approx(1)
+    counts = context_tree.corpus_counts(docs.select("text")).where("not word").select("key", "n", "times")
+    contexts = [int.from_bytes(before, "big") << 8 for before in (b"und d", b"qqqqq", b"\xff" * 5)]
+    asked = spark.createDataFrame([(c + i, 0, 0) for c in contexts for i in range(256)], "key long, n long, times long")
+    every = counts.union(asked).groupBy("key").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
+    chances = {r.key: 10**r.chance for r in context_tree.gram_chances(every).collect()}
+    for c in contexts:
+        assert sum(chances[c + i] for i in range(256)) == pytest.approx(1)
+
+
+def test_scores_do_not_depend_on_how_many_grams_are_held(docs, monkeypatch):
+    score = lambda: {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("doc_id") % 5 == 0).collect()}
+    want = score()
+    monkeypatch.setattr(context_tree, "HELD_BITS", 4)
+    assert score() == pytest.approx(want)
 
 
 def test_language_gradients_and_odd_texts(docs, empty):
