@@ -264,7 +264,8 @@ def nearest(df: DataFrame, is_query: Column, most: int = NEAREST) -> DataFrame:
         found = _compare_all(points, classes, most + 1)
     else:
         found = _search(points, classes, bands, most + 1, folder)
-        enough = found.groupBy(F.col("query").alias("id")).count().where(F.col("count") > most)
+        # Several tasks may have met the same vector.
+        enough = found.groupBy(F.col("query").alias("id")).agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") > most)
         short = classes.join(enough, "id", "left_anti")
         if not short.isEmpty():
             found = found.union(_compare_all(points, short, most + 1))

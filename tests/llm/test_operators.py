@@ -211,6 +211,17 @@ def test_hashing_finds_most_neighbours(spark, data_root, monkeypatch):
     assert len(want & {tuple(r) for r in found}) / len(found) > 0.9
 
 
+def test_isolated_queries_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SMALL", 0)
+    rng = np.random.default_rng(5)
+    centre = rng.standard_normal(32)
+    # Five vectors point one way, all others the opposite way.
+    rows = [(i, ((1 if i < 5 else -1) * centre + 0.01 * rng.standard_normal(32)).tolist()) for i in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") < 5).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(5), 20)
+
+
 def test_archives_round_trip(spark):
     page = "<p>made up</p>" * 100
     html = [page, "short", "short", None, "", page, "é" * 600, page]
