@@ -15,9 +15,15 @@ from clickstar.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop documents without any letter, and give those without a language the predicted one.
+
+    If no document has a language to learn from, they stay without.
+    """
+    legible = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = language.fit(legible)
+    if model is None:
+        return legible
+    return language.identify(legible, model).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
