@@ -27,10 +27,15 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates; rows that repeat it go as well."""
-    groups = simhash.near_duplicates(docs)
+    """Keep the first document of each group of near-duplicates; rows that repeat it go as well.
+
+    Documents without an id are not compared and all stay.
+    """
+    named = docs.where("doc_id is not null")
+    groups = simhash.near_duplicates(named)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,3 +17,10 @@ def test_documents_without_language_are_kept_and_labelled(spark):
     assert stage([None] * 42) == dict.fromkeys(range(40))
     labels = ["de", "en"] * 20
     assert stage([*labels[:30], *[None] * 12]) == dict(enumerate(labels))
+
+
+def test_documents_without_id_are_kept(spark):
+    texts = ["the dog sleeps under the old table", "eine Katze sitzt auf der hohen Mauer", "the dog sleeps under the old table"]
+    rows = [(1, texts[0], "en"), (None, texts[1], "de"), (2, texts[2], "en")]
+    found = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, texts[0]), (None, texts[1])}
