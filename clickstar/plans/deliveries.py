@@ -67,6 +67,15 @@ def latest_deliveries(landed: DataFrame) -> DataFrame:
     return latest.select("session_key", "_latest.*")
 
 
+def current_sessions(landed: DataFrame) -> DataFrame:
+    """Every column of the latest delivery of each session key."""
+    columns = [c for c in landed.columns if c != "session_key"]
+    latest = landed.where("session_key is not null").groupBy("session_key").agg(
+        F.max_by(F.struct(*columns), F.struct(*DELIVERY_ORDER)).alias("_latest")
+    )
+    return latest.select("session_key", "_latest.*")
+
+
 def session_upsert_changes(exports: DataFrame) -> DataFrame:
     """Per export file: keys inserted, updated with new content, re-sent unchanged.
 

@@ -1,6 +1,7 @@
-"""Restartable incremental load of export files into a current-sessions table.
+"""Restartable incremental loads: export files applied batch by batch.
 
-State lives in one folder:
+``FileBatches`` is the common part; ``IncrementalSessionLoad`` keeps a
+current-sessions table. State lives in one folder:
 
 - ``applied/batch=<n>``: the export files applied by batch ``n``; writing it
   is the batch's commit.
@@ -27,8 +28,8 @@ from clickstar.plans.ingest import landed_sessions
 CURRENT_COLUMNS = ["session_key", "export_file", "line_no", "exported_at", "revenue", "page_values"]
 
 
-class IncrementalSessionLoad:
-    """Apply landed export files to a current-sessions table, batch by batch."""
+class FileBatches:
+    """Apply landed export files batch by batch; ``apply`` says what a batch does."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -50,12 +51,13 @@ class IncrementalSessionLoad:
         value = applied.agg(F.max("batch")).first()[0]
         return int(value or 0)
 
-    def current(self) -> DataFrame | None:
-        """The current-sessions table as of the last committed batch."""
-        last = self.last_batch()
-        if last == 0:
-            return None
-        return self.spark.read.parquet(f"{self.state}/current/batch={last}")
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Bring the stored tables up to date with a batch's delivered rows.
+
+        It may run again for the same batch after a stop, so it must replace
+        what it wrote before and only build on earlier batches.
+        """
+        raise NotImplementedError
 
     def pending_files(self, exports: DataFrame) -> DataFrame:
         """Landed files not yet applied, in application order."""
@@ -82,6 +84,31 @@ class IncrementalSessionLoad:
         if planned.isEmpty():
             return False
         rows = exports.join(planned.select("export_file"), "export_file", "left_semi")
+        self.apply(rows, batch)
+        planned.select("export_file", F.lit(batch).alias("batch"), "exported_at").write.mode(
+            "overwrite"
+        ).parquet(f"{self.state}/applied/batch={batch}")
+        return True
+
+    def run(self, exports: DataFrame, files_per_batch: int | None = None, max_batches: int | None = None) -> int:
+        """Apply pending files until none remain (or ``max_batches`` ran); returns the batches run."""
+        done = 0
+        while (max_batches is None or done < max_batches) and self.run_batch(exports, files_per_batch):
+            done += 1
+        return done
+
+
+class IncrementalSessionLoad(FileBatches):
+    """Apply landed export files to a current-sessions table, batch by batch."""
+
+    def current(self) -> DataFrame | None:
+        """The current-sessions table as of the last committed batch."""
+        last = self.last_batch()
+        if last == 0:
+            return None
+        return self.spark.read.parquet(f"{self.state}/current/batch={last}")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
         landed = landed_sessions(rows)
         landed.where(F.col("session_key").isNull()).write.mode("overwrite").parquet(
             f"{self.state}/quarantine/batch={batch}"
@@ -91,17 +118,9 @@ class IncrementalSessionLoad:
         merged_input = incoming if previous is None else previous.select(*CURRENT_COLUMNS).unionByName(incoming)
         merged = latest_deliveries(merged_input).select(*CURRENT_COLUMNS)
         merged.write.mode("overwrite").parquet(f"{self.state}/current/batch={batch}")
-        planned.select("export_file", F.lit(batch).alias("batch"), "exported_at").write.mode(
-            "overwrite"
-        ).parquet(f"{self.state}/applied/batch={batch}")
-        return True
 
     def run(self, exports: DataFrame, files_per_batch: int | None = None,
             max_batches: int | None = None) -> DataFrame | None:
-        """Apply pending files until none remain (or ``max_batches`` ran)."""
-        done = 0
-        while max_batches is None or done < max_batches:
-            if not self.run_batch(exports, files_per_batch):
-                break
-            done += 1
+        """Apply pending files and return the table."""
+        super().run(exports, files_per_batch, max_batches)
         return self.current()

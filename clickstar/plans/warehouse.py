@@ -10,6 +10,7 @@ build it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -109,22 +110,23 @@ DIMENSION_BUILDERS = {
 }
 
 
-def _with_natural_keys(staged: DataFrame) -> DataFrame:
+def with_natural_keys(staged: DataFrame) -> DataFrame:
     return staged.withColumns(
         {"month_name": F.col("month"), "is_weekend": weekend_flag(F.col("weekend"))}
     )
 
 
-def fct_sessions(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fct_sessions(staged: DataFrame, dims: dict[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """The session fact, with a key for each dimension in ``dims``.
 
     Each key is a left lookup on the natural key; plain equality means a
     NULL natural key stays a NULL fact key even though the dimension has a
     NULL member, which the integrity report then counts. Row count equals
     the staged row count. Dimensions should come from ``bounded_broadcast``
-    (or be stored tables) so the lookups are map-side.
+    (or be stored tables) so the lookups are map-side. ``keep`` names further
+    staged columns to carry along.
     """
-    df = session_measures(_with_natural_keys(staged))
+    df = session_measures(with_natural_keys(staged))
     for name in DIMENSIONS:
         if name not in dims:
             continue
@@ -132,7 +134,7 @@ def fct_sessions(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         dim = dims[name].select(ID_COLUMNS[name], *keys)
         df = df.join(dim, keys, "left")
     df = df.withColumn("converted", F.col("revenue"))
-    return df.select(*[c for c in FACT_COLUMNS if c in df.columns])
+    return df.select(*keep, *[c for c in FACT_COLUMNS if c in df.columns])
 
 
 @dataclass

@@ -29,6 +29,7 @@ from clickstar.plans import (
 )
 from clickstar.session import job_dir
 from clickstar.streaming import jobs as streaming
+from clickstar.plans.updates import WarehouseUpdates
 from clickstar.plans.warehouse import Star
 from clickstar.sources import sinks
 from clickstar.sources.exports import (
@@ -39,6 +40,9 @@ from clickstar.sources.exports import (
     table_path,
 )
 
+# Export files that one update of the stored warehouse takes on.
+FILES_PER_UPDATE = 300
+
 
 def _exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_session_exports(spark, table_path(folder, "session_exports"))
@@ -499,6 +503,13 @@ def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
     return loader.run(_exports(spark, folder))
 
 
+def update_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored star schema up to date with the landed files; returns its marts."""
+    updates = WarehouseUpdates(spark, job_dir(spark, "warehouse-updates"))
+    updates.run(_exports(spark, folder), FILES_PER_UPDATE)
+    return updates.marts()
+
+
 # Streaming -----------------------------------------------------------------
 
 _INGEST_COLUMNS = [

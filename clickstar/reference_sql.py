@@ -166,6 +166,22 @@ FROM session_exports WHERE SessionKey IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY SessionKey ORDER BY exported_at DESC, export_file DESC, line_no DESC) = 1
 """
 
+UPDATE_WAREHOUSE = _with(
+    LANDED_CTE,
+    """, s AS (
+  SELECT * FROM landed WHERE session_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY session_key ORDER BY exported_at DESC, export_file DESC, line_no DESC) = 1
+)
+SELECT CASE WHEN GROUPING(month) = 0 THEN 'month' WHEN GROUPING(visitor_type) = 0 THEN 'visitor'
+    WHEN GROUPING(traffic_type) = 0 THEN 'traffic' WHEN GROUPING(browser) = 0 THEN 'device' ELSE 'all' END AS grouping,
+  month AS month_name, visitor_type, traffic_type, browser, operating_systems, count(*) AS sessions,
+  CAST(sum(revenue) AS BIGINT) AS conversions, CAST(sum(revenue) AS DOUBLE) / count(*) AS conversion_rate
+FROM s GROUP BY GROUPING SETS ((month), (visitor_type), (traffic_type), (browser, operating_systems), ())
+HAVING NOT (GROUPING(month) = 0 AND month IS NULL OR GROUPING(visitor_type) = 0 AND visitor_type IS NULL
+  OR GROUPING(traffic_type) = 0 AND traffic_type IS NULL
+  OR GROUPING(browser) = 0 AND (browser IS NULL OR operating_systems IS NULL))""",
+)
+
 SESSION_UPSERT_CHANGES = f"""
 WITH per_file AS (
   SELECT SessionKey AS k, export_file, exported_at, {_CONTENT} AS content
