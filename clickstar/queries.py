@@ -9,6 +9,8 @@ the range shuffle that gap-free numbering needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,17 @@ from clickstar.plans import (
     incremental,
     ingest,
     insights,
+    journeys,
     lifecycle,
     models,
     quality,
     refits,
     refresh,
+    trends,
     visitors,
     warehouse,
 )
-from clickstar.session import job_dir
+from clickstar.session import job_dir, shared_dir
 from clickstar.streaming import jobs as streaming
 from clickstar.plans.updates import WarehouseUpdates
 from clickstar.plans.warehouse import Star
@@ -326,6 +330,38 @@ def visitor_history(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.visitor_history(_exports(spark, folder), read_session_visitors(spark, table_path(folder, "session_visitors")))
 
 
+def _with_visitors(job: Callable[[DataFrame, DataFrame], DataFrame], spark: SparkSession, folder: str) -> DataFrame:
+    return job(_exports(spark, folder), read_session_visitors(spark, table_path(folder, "session_visitors")))
+
+
+def time_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of visitors still without a purchase after each number of days, per visitor type."""
+    shared_dir(spark)
+    return _with_visitors(journeys.time_to_first_purchase, spark, folder)
+
+
+def attribute_purchases_to_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases shared among the traffic types on visitors' ways to them."""
+    shared_dir(spark)
+    return _with_visitors(journeys.attribute_purchases_to_traffic, spark, folder)
+
+
+def visitor_profile_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's region and device over time, with the sessions begun under each profile."""
+    shared_dir(spark)
+    return _with_visitors(journeys.visitor_profile_versions, spark, folder)
+
+
+def conversion_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's conversion as known at the start of every later month."""
+    return trends.conversion_restatements(_exports(spark, folder))
+
+
+def conversion_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady conversion, overall and per traffic type."""
+    return trends.conversion_change_points(_exports(spark, folder))
+
+
 def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of raw user events, with the user's history before each."""
     return visitors.sessionize_events(spark.read.parquet(table_path(folder, "events")))
