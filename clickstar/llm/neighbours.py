@@ -3,13 +3,14 @@
 Vectors are turned by fast pseudo-random rotations (sign flips and Hadamard
 transforms) and belong to the signed axis they point at most. Two rotations
 give a bucket, and each of ``TABLES`` tables uses rotations of its own. A query
-looks into the ``PROBES`` likeliest buckets of every table; all vectors found
-there are compared by their exact inner product.
+looks into the likeliest buckets of every table, ``PROBES`` or, where a table of
+few vectors fills them thinly, more; all vectors found there are compared by
+their exact inner product.
 
 Hashing sees directions only, so vectors are kept in bands of similar length,
 where the nearest direction is the largest inner product, and a query looks
 into every band. Equal vectors are searched once. A query that finds too few
-vectors is compared with all of them, as is every query of a small table.
+vectors is compared with all of them.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from clickstar.session import run_dir, shuffle_partitions
 NEAREST = 20
 TABLES = 24
 PROBES = 112
+# Below so many vectors a query looks into more buckets, to meet as many vectors as here.
+FILLED = 10_000
 AXES = 64
 SEED = 42
-# Tables of fewer vectors are compared in full: hashing would save nothing.
-SMALL = 4096
 # Bands of length per factor of two.
 BANDS = 4
 # Most vectors of a bucket group compared in one task; larger groups are split.
@@ -65,11 +66,16 @@ def buckets(x: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
     return axis_scores(x, 2 * table).argmax(axis=1), axis_scores(x, 2 * table + 1).argmax(axis=1)
 
 
-def probes(x: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
-    """The likeliest buckets of each row in a table, as first and second axes."""
+def probe_count(vectors: int) -> int:
+    """How many buckets of a table a query looks into, among so many vectors."""
+    return min(max(PROBES, PROBES * FILLED // max(vectors, 1)), 4 * AXES * AXES - 1)
+
+
+def probes(x: np.ndarray, table: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` likeliest buckets of each row in a table, as first and second axes."""
     first, second = axis_scores(x, 2 * table), axis_scores(x, 2 * table + 1)
     both = (first[:, :, None] + second[:, None, :]).reshape(len(x), -1)
-    best = np.argpartition(-both, PROBES, axis=1)[:, :PROBES]
+    best = np.argpartition(-both, count, axis=1)[:, :count]
     return best // (2 * AXES), best % (2 * AXES)
 
 
@@ -151,12 +157,14 @@ def _compare(rows: DataFrame, most: int) -> DataFrame:
     return placed.mapInArrow(compare, "query long, vec_id long, score double")
 
 
-def _hashed(df: DataFrame, bands: list[tuple[int, int]], query: bool) -> DataFrame:
-    """``(place, is_vector, id, axes, vector)``: each vector in its bucket of every table, each query in its probes.
+def _hashed(df: DataFrame, bands: list[tuple[int, int]], count: int = 0) -> DataFrame:
+    """``(place, is_vector, id, axes, vector)``: each vector in its bucket of every table, or each query in ``count``.
 
     A place is a band, a table and a first axis; ``axes`` are second axes.
     """
 
+    query = count > 0
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, raw, band = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy()
@@ -169,7 +177,7 @@ def _hashed(df: DataFrame, bands: list[tuple[int, int]], query: bool) -> DataFra
                     x = _matrix(taken)
                     x = x / np.linalg.norm(x, axis=1, keepdims=True)
                     for table in range(TABLES):
-                        first, second = probes(x, table) if query else (a[:, None] for a in buckets(x, table))
+                        first, second = probes(x, table, count) if query else (a[:, None] for a in buckets(x, table))
                         order = np.argsort(first, axis=1, kind="stable")
                         first, second = np.take_along_axis(first, order, 1), np.take_along_axis(second, order, 1)
                         new = np.ones(first.shape, bool)
@@ -209,14 +217,14 @@ def _packed(df: DataFrame) -> DataFrame:
 def _search(points: DataFrame, queries: DataFrame, bands: list[tuple[int, int]], most: int, folder: str) -> DataFrame:
     """Best pairs among the vectors in each query's likeliest buckets."""
     spark = points.sparkSession
-    placed = _hashed(points, bands, query=False)
+    placed = _hashed(points, bands)
     placed.write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     # Places are at most one per band, table and axis.
     parts = placed.groupBy("place").count().select("place", F.ceil(F.col("count") / GROUP).cast("long").alias("parts"))
     parts = F.broadcast(parts)
     salted = placed.join(parts, "place").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    sought = _hashed(queries.repartition(shuffle_partitions(spark), "id"), bands, query=True).join(parts, "place")
+    sought = _hashed(queries.repartition(shuffle_partitions(spark), "id"), bands, probe_count(placed.count() // TABLES)).join(parts, "place")
     sought = sought.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     both = salted.select(*placed.columns, "part").union(sought.select(*placed.columns, "part"))
     split = both.withColumn("place", F.shiftleft("place", 24) + F.col("part")).drop("part")
@@ -260,15 +268,12 @@ def nearest(df: DataFrame, is_query: Column, most: int = NEAREST) -> DataFrame:
     # One row per vector size and band: the range of a double's exponent bounds their number.
     bands = sorted((r["size"], r["band"]) for r in rows.select("size", "band").distinct().collect())
 
-    if rows.count() < SMALL:
-        found = _compare_all(points, classes, most + 1)
-    else:
-        found = _search(points, classes, bands, most + 1, folder)
-        # Several tasks may have met the same vector.
-        enough = found.groupBy(F.col("query").alias("id")).agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") > most)
-        short = classes.join(enough, "id", "left_anti")
-        if not short.isEmpty():
-            found = found.union(_compare_all(points, short, most + 1))
+    found = _search(points, classes, bands, most + 1, folder)
+    # Several tasks may have met the same vector.
+    enough = found.groupBy(F.col("query").alias("id")).agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") > most)
+    short = classes.join(enough, "id", "left_anti")
+    if not short.isEmpty():
+        found = found.union(_compare_all(points, short, most + 1))
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     listed = found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= most + 1)

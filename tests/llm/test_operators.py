@@ -199,8 +199,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
-def test_hashing_finds_most_neighbours(spark, data_root, monkeypatch):
-    monkeypatch.setattr(neighbours, "SMALL", 0)
+def test_hashing_finds_most_neighbours(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((100, 32))
     rows = [(i, (centres[i % 100] + 0.3 * rng.standard_normal(32)).tolist()) for i in range(3000)]
@@ -211,8 +210,7 @@ def test_hashing_finds_most_neighbours(spark, data_root, monkeypatch):
     assert len(want & {tuple(r) for r in found}) / len(found) > 0.9
 
 
-def test_isolated_queries_get_all_their_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SMALL", 0)
+def test_isolated_queries_get_all_their_neighbours(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal(32)
     # Five vectors point one way, all others the opposite way.
