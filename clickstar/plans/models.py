@@ -276,14 +276,15 @@ def cross_validate(rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame
     out = []
     for name, (estimator, grid) in grids.items():
         cv = CrossValidator(
-            estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol="_fold",
-            collectSubModels=False, parallelism=4,
+            estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol="_fold", numFolds=folds,
+            collectSubModels=True, parallelism=4,
         )
         model = cv.fit(encoded)
         best = max(range(len(grid)), key=lambda i: model.avgMetrics[i])
+        held_out = [encoded.where(F.col("_fold") == fold) for fold in range(folds)]
         for i, params in enumerate(grid):
             settings = ", ".join(f"{p.name}={v:g}" for p, v in params.items())
-            fold_scores = [float(m[i]) for m in model.foldMetrics] if hasattr(model, "foldMetrics") else []
+            fold_scores = [evaluator.evaluate(fitted[i].transform(rows)) for fitted, rows in zip(model.subModels, held_out)]
             out.append((name, settings, float(model.avgMetrics[i]), fold_scores, i == best))
     encoded.unpersist()
     return spark.createDataFrame(

@@ -7,6 +7,9 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +66,13 @@ def header_groups(spark: SparkSession, path: str) -> dict[tuple[str | None, ...]
     )
     first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("names", "place").alias("names"))
     grouped = first.groupBy("names").agg(F.collect_set("file_path").alias("files")).collect()
-    return {tuple(r["names"]): sorted(r["files"]) for r in grouped}
+    # Spark reports paths percent-encoded.
+    return {tuple(r["names"]): sorted(map(unquote, r["files"])) for r in grouped}
+
+
+def _exactly(path: str) -> str:
+    """``path`` with characters that Spark takes for a pattern marked as plain ones."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
 def header_fault(names: tuple[str | None, ...]) -> str | None:
@@ -92,8 +101,8 @@ def read_grouped_csv(spark: SparkSession, groups: dict[tuple[str | None, ...], l
         columns = [f"_{i}" for i in range(len(names))]
         reader = spark.read.schema(", ".join(f"{c} string" for c in columns)).option("header", True).option("mode", "FAILFAST")
         # Quoted text may hold quotes, written twice, and line breaks.
-        rows = reader.option("multiLine", True).option("escape", '"').csv(files)
-        found = found.unionByName(rows.select(F.col("_metadata.file_name").alias("export_file"), *[
+        rows = reader.option("multiLine", True).option("escape", '"').csv([*map(_exactly, files)])
+        found = found.unionByName(rows.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("export_file"), *[
             _typed(F.col(columns[names.index(n)]) if n in names else F.lit(None).cast("string"), kind).alias(n)
             for n, kind in kinds.items()
         ]))

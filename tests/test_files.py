@@ -76,6 +76,21 @@ def test_csv_load_sets_faulty_files_aside_and_keeps_text_whole(spark, scratch):
     assert aside == {"short.csv": "lacks session_key", "twice.csv": "repeats page_values"}
 
 
+def test_csv_files_load_whatever_their_name(spark, scratch):
+    # Made-up exporter files for the test.
+    names = ["my file.csv", "50%25 off+é.csv", "a[1]{b}.csv"]
+    header = ",".join(S.COLUMN_NAMES)
+    for i, name in enumerate(names):
+        for file, text in ((name, f"{header}\ns{i}{',' * (len(S.COLUMN_NAMES) - 1)}\n"), (f"bad {name}", "SessionKey\nx\n")):
+            os.makedirs(f"{scratch}/in", exist_ok=True)
+            with open(f"{scratch}/in/{file}", "w") as f:
+                f.write(text)
+    rows = refresh.load_csv_exports(spark, f"{scratch}/in", scratch).collect()
+    assert {r.export_file: r.session_key for r in rows} == {name: f"s{i}" for i, name in enumerate(names)}
+    assert {r.export_file for r in spark.read.parquet(f"{scratch}/set_aside").collect()} == {f"bad {name}" for name in names}
+    assert spark.read.parquet(f"{scratch}/loaded").first().rows == len(names)
+
+
 def test_jobs_with_a_home_replace_and_resume_their_tables(spark, sf001, scratch):
     spark.conf.set("spark.clickstar.home", scratch)
     try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickstar import queries as q
+from clickstar.plans import lifecycle, models
 
 
 def test_forest_importances_are_a_distribution(spark, sf001):
@@ -82,3 +83,10 @@ def test_evaluation_keeps_the_document_entries_of_other_models(spark, sf001):
     entries = {r["model"]: r["replaced"] for r in q.merge_metrics_document(spark, sf001).collect()}
     assert entries.pop("logistic_regression") and entries.pop("random_forest")
     assert entries and not any(entries.values())
+
+
+def test_cross_validation_reports_every_fold(spark, sf001):
+    found = models.cross_validate(lifecycle.model_rows(spark, sf001), folds=2).collect()
+    assert {r.model for r in found if r.chosen} == set(models.MODEL_NAMES)
+    for row in found:
+        assert len(row.fold_roc_auc) == 2 and sum(row.fold_roc_auc) / 2 == pytest.approx(row.mean_roc_auc)
