@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.columns import utc_date
@@ -13,8 +13,11 @@ from clickstar.operators.running import with_earlier
 from clickstar.plans.deliveries import DELIVERY_ORDER, current_sessions
 from clickstar.plans.ingest import landed_sessions
 from clickstar.plans.visitors import session_owners, visitor_sessions
+from clickstar.sources.sinks import replace_table
 
 MICROS_PER_DAY = 86_400_000_000
+# Visitors kept by a summary, as a power of two: larger counts are estimates, off by 1% or so.
+SUMMARY_SIZE = 14
 NEGLIGIBLE = 1e-12
 
 PURCHASE, NONE, START = "purchase", "none", "start"
@@ -137,3 +140,32 @@ def visitor_profile_versions(exports: DataFrame, visitors: DataFrame) -> DataFra
     return versions.join(counts, ["visitor_key", "valid_from"], "left").select(
         *versions.columns, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("sessions", "conversions")]
     )
+
+
+def daily_visitors(exports: DataFrame, visitors: DataFrame) -> DataFrame:
+    """``(day, traffic_type, visitors)``: who came, as a set summary that can be merged and intersected."""
+    visits = landed_sessions(exports).where("session_start is not null and traffic_type is not null")
+    visits = visits.select("session_key", "traffic_type", utc_date(F.col("session_start")).alias("day")).join(session_owners(visitors), "session_key")
+    return visits.groupBy("day", "traffic_type").agg(F.theta_sketch_agg("visitor_key", SUMMARY_SIZE).alias("visitors"))
+
+
+def visitor_overlap(summaries: DataFrame, period: Column) -> DataFrame:
+    """Estimated visitors of each two traffic types and those they share, by ``period`` of the daily summaries.
+
+    Only the summaries are read, so that any range of days can be asked for.
+    """
+    merged = summaries.groupBy(period.alias("period"), "traffic_type").agg(F.theta_union_agg("visitors", SUMMARY_SIZE).alias("visitors"))
+    merged = merged.withColumn("n", F.theta_sketch_estimate("visitors")).checkpoint()
+    side = lambda s: merged.select("period", *[F.col(c).alias(f"{c}_{s}") for c in ("traffic_type", "visitors", "n")])
+    pairs = side("a").join(side("b"), "period").where("traffic_type_a < traffic_type_b")
+    shared = F.theta_sketch_estimate(F.theta_intersection("visitors_a", "visitors_b"))
+    return pairs.select(
+        "period", F.col("traffic_type_a").alias("traffic_a"), F.col("traffic_type_b").alias("traffic_b"),
+        F.col("n_a").alias("visitors_a"), F.col("n_b").alias("visitors_b"), shared.alias("shared_visitors"),
+    )
+
+
+def visitor_overlap_by_traffic(exports: DataFrame, visitors: DataFrame, folder: str) -> DataFrame:
+    """Store the daily summaries in ``folder`` and compare the traffic types of each calendar month."""
+    summaries = replace_table(daily_visitors(exports, visitors), f"{folder}/daily_visitors")
+    return visitor_overlap(summaries, F.trunc("day", "month")).withColumnRenamed("period", "month_start")

@@ -352,6 +352,12 @@ def visitor_profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     return _with_visitors(journeys.visitor_profile_versions, spark, folder)
 
 
+def visitor_overlap_by_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated visitors that each two traffic types share in a month."""
+    store = job_dir(spark, "visitor-summaries")
+    return _with_visitors(lambda exports, visitors: journeys.visitor_overlap_by_traffic(exports, visitors, store), spark, folder)
+
+
 def conversion_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's conversion as known at the start of every later month."""
     return trends.conversion_restatements(_exports(spark, folder))

@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickstar import queries as q
 from clickstar.plans.ingest import landed_sessions
-from clickstar.plans.journeys import removal_effects
+from clickstar.plans.journeys import SUMMARY_SIZE, removal_effects, visitor_overlap
 from clickstar.plans.trends import cut_points
 from clickstar.sources.exports import read_session_exports, table_path
 
@@ -131,6 +132,28 @@ def test_profile_versions(spark, folder, lines, owners):
     assert found == want and any(w[4] for w in want.values())
 
 
+def test_shared_visitors(spark, folder, lines, owners):
+    seen = defaultdict(set)
+    for r in lines:
+        if r.session_key in owners and r.session_start and r.traffic_type is not None:
+            seen[r.session_start.date().replace(day=1), r.traffic_type].add(owners[r.session_key])
+    want = {
+        (month, a, b): (len(who), len(others), len(who & others))
+        for (month, a), who in seen.items() for (other, b), others in seen.items() if month == other and a < b
+    }
+    # So few visitors are counted exactly.
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in q.visitor_overlap_by_traffic(spark, folder).collect()} == want
+
+
+def test_summaries_of_many_visitors_are_close(spark):
+    visits = spark.range(300_000).select(F.explode(F.array(F.lit(1), F.lit(2))).alias("traffic_type"), "id").where("traffic_type = 1 or id % 3 = 0")
+    visits = visits.withColumn("day", F.date_from_unix_date((F.col("id") % 5).cast("int")))
+    summaries = visits.groupBy("day", "traffic_type").agg(F.theta_sketch_agg("id", SUMMARY_SIZE).alias("visitors"))
+    found = visitor_overlap(summaries.where("day < '1970-01-04'"), F.lit("three days")).first()
+    assert found.visitors_a == pytest.approx(180_000, rel=0.05) and found.visitors_b == pytest.approx(60_000, rel=0.05)
+    assert abs(found.shared_visitors - 60_000) < 0.05 * 180_000
+
+
 def test_restatements(spark, folder, lines):
     month = lambda day, later=0: dt.date(day.year + (day.month - 1 + later) // 12, (day.month - 1 + later) % 12 + 1, 1)
     exported = [r.exported_at for r in lines]
