@@ -26,11 +26,19 @@ BITS = 8  # one byte a bin
 SEED = 42
 
 
-def detours(attempts: int = 64) -> np.ndarray:
+def detours(attempts: int = 1024) -> np.ndarray:
     """For each bin, the bins it turns to in order when it is empty."""
     return np.random.default_rng(SEED).integers(0, BINS, (attempts, BINS))
 
 
+def _all_detours(turns: np.ndarray) -> Iterator[np.ndarray]:
+    """``turns`` in blocks, then further ones without end."""
+    yield from (turns[i : i + 64] for i in range(0, len(turns), 64))
+    rng = np.random.default_rng([SEED, len(turns)])
+    while True:
+        yield rng.integers(0, BINS, (1024, BINS))
+
+
 def sketch(text: bytes, turns: np.ndarray) -> bytes:
     """Fingerprint of a whole text; a text without words counts as one empty shingle."""
     hashes = np.sort(shingle_hashes(text, SHINGLE_WORDS, SEED))
@@ -43,17 +51,14 @@ def sketch(text: bytes, turns: np.ndarray) -> bytes:
     low = np.zeros(BINS, np.uint8)
     low[bins[first]] = hashes[first].astype(np.uint8)
     empty = np.flatnonzero(~filled)
-    for turn in turns:
+    for block in _all_detours(turns):
         if not len(empty):
             break
-        source = turn[empty]
-        found = filled[source]
+        hits = filled[block[:, empty]]
+        found = hits.any(axis=0)
+        source = block[hits.argmax(axis=0), empty]
         low[empty[found]] = low[source[found]]
         empty = empty[~found]
-    # After all turns the nearest filled bin to the right serves.
-    if len(empty):
-        places = np.flatnonzero(filled)
-        low[empty] = low[places[np.searchsorted(places, empty) % len(places)]]
     return low.tobytes()
 
 

@@ -104,6 +104,20 @@ def test_links_join_exactly_what_short_distances_join(spark):
     assert groups(linked) == groups((a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 4)
 
 
+def test_empty_bins_follow_their_own_way_to_a_filled_one():
+    turns = sketches.detours()
+    for text in (b"one", b"a b c d e f", b" ".join(b"w%d" % i for i in range(40))):
+        words = text.split()
+        hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 5]), 42) for i in range(max(1, len(words) - 4))]
+        kept = {h >> 56: min(g for g in hashes if g >> 56 == h >> 56) & 255 for h in hashes}
+        found = sketches.sketch(text, turns)
+        for place in range(256):
+            route = [place, *turns[:, place].tolist()]
+            first = next((b for b in route if b in kept), None)
+            assert found[place] == (kept[first] if first is not None else found[place])
+        assert set(found) == set(kept.values())
+
+
 def test_sketches_estimate_likeness(docs, empty):
     turns = sketches.detours()
     words = [f"w{i}".encode() for i in range(900)]
