@@ -27,6 +27,7 @@ from clickstar.plans import (
     quality,
     refits,
     refresh,
+    segments,
     trends,
     visitors,
     warehouse,
@@ -368,6 +369,17 @@ def conversion_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return trends.conversion_change_points(_exports(spark, folder))
 
 
+def find_conversion_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of category values with most conversions above the average rate."""
+    return segments.find_conversion_segments(lifecycle.model_rows(spark, folder, with_ids=False))
+
+
+def conversion_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored conversion marts with a 95% interval of each rate."""
+    marts = update_warehouse(spark, folder)
+    return _with_visitors(lambda exports, visitors: segments.conversion_rate_intervals(marts, exports, visitors), spark, folder)
+
+
 def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of raw user events, with the user's history before each."""
     return visitors.sessionize_events(spark.read.parquet(table_path(folder, "events")))
