@@ -124,3 +124,9 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def local_micros(time: str) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, whatever the session's zone."""
+    seconds = F.unix_date(F.to_date(time)).cast("long") * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60
+    return ((seconds.cast("decimal(20,6)") + F.expr(f"extract(SECOND FROM {time})")) * 1_000_000).cast("long")

@@ -24,6 +24,7 @@ from clickstar.plans import (
     journeys,
     lifecycle,
     models,
+    paths,
     quality,
     refits,
     refresh,
@@ -34,6 +35,8 @@ from clickstar.plans import (
 )
 from clickstar.session import job_dir, shared_dir
 from clickstar.streaming import jobs as streaming
+from clickstar.streaming.abandonment import abandonment_alerts
+from clickstar.streaming.outcomes import OutcomeStream
 from clickstar.plans.updates import WarehouseUpdates
 from clickstar.plans.warehouse import Star
 from clickstar.sources import sinks
@@ -385,6 +388,11 @@ def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
     return visitors.sessionize_events(spark.read.parquet(table_path(folder, "events")))
 
 
+def frequent_event_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of actions that at least a tenth of all users go through."""
+    return paths.frequent_event_paths(spark.read.parquet(table_path(folder, "events")))
+
+
 # Model inputs --------------------------------------------------------------
 
 
@@ -621,3 +629,22 @@ def stream_score_sessions(spark: SparkSession, folder: str) -> DataFrame:
     job = streaming.ScoreStream(models.load_models(run.model_dir), f"{base}/scores", f"{base}/checkpoint")
     job.start(streaming.read_scoring_stream(spark, table_path(folder, "scoring_sessions"))).awaitTermination()
     return spark.read.parquet(f"{base}/scores")
+
+
+def stream_abandonment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per user who viewed but did not buy within a day, as events stream in."""
+    source, base = table_path(folder, "events"), job_dir(spark, "abandonment")
+    events = spark.readStream.schema(spark.read.parquet(source).schema).parquet(streaming.stream_path(spark, source))
+    abandonment_alerts(events, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/alerts")
+
+
+def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Served requests with their scores and what became of them, as both stream in."""
+    run = lifecycle.training_run(spark, folder)
+    lifecycle.served_scores(spark, folder, run)
+    source = table_path(folder, "scoring_outcomes")
+    outcomes = spark.readStream.schema(read_scoring_outcomes(spark, source).schema).parquet(streaming.stream_path(spark, source))
+    job = OutcomeStream(run.scores_path, job_dir(spark, "request-outcomes"))
+    job.start(streaming.read_scoring_stream(spark, table_path(folder, "scoring_sessions")), outcomes).awaitTermination()
+    return job.matched(spark)
