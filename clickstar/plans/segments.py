@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from clickstar.plans.updates import GROUPINGS, MART_COLUMNS
 from clickstar.plans.visitors import session_owners
 from clickstar.session import shared_dir
 
+# Executors get this module's functions with each task, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOP_SEGMENTS = 20
 # Redraws of all visitors behind an interval; a bound then varies by about 2% of the interval's width.
 REDRAWS = 2_000
@@ -54,20 +60,24 @@ def find_conversion_segments(rows: DataFrame, top: int = TOP_SEGMENTS, names: li
     excess = _exact("conversions") * F.lit(sessions).cast("decimal(19,0)") - _exact("sessions") * F.lit(conversions).cast("decimal(19,0)")
     order = [F.desc("excess"), "size", *[F.asc_nulls_last(f"segment.{n}") for n in names]]
 
-    nothing_fixed = F.struct(*[F.lit(None).cast(cells.schema[n].dataType).alias(n) for n in names])
-    # Each cell with each kept segment that it belongs to; categories from number ``next`` on may still be fixed.
+    free = lambda name: F.lit(None).cast(cells.schema[name].dataType)
+    nothing_fixed = F.struct(*[free(n).alias(n) for n in names])
+    # Cells of each kept segment; categories from number ``next`` on may still be fixed, the others are NULL and added up.
     members = cells.select("*", nothing_fixed.alias("segment"), F.lit(0).alias("next"))
     wider = members.groupBy("segment").agg(*sums)
     best, enough = None, 1
     for size in range(1, len(names) + 1):
         grown = F.array(*[
-            F.when(F.col("next") <= i, F.struct(_segment({n: F.col(n)}, names).alias("segment"), F.lit(i + 1).alias("next")))
-            for i, n in enumerate(names)
+            F.when(F.col("next") <= i, F.struct(
+                _segment({n: F.col(n)}, names).alias("segment"), F.lit(i + 1).alias("next"),
+                *[(F.col(m) if j > i else free(m)).alias(m) for j, m in enumerate(names)],
+            )) for i, n in enumerate(names)
         ])
-        members = members.select(*names, "sessions", "conversions", F.inline(F.filter(grown, lambda g: g.isNotNull())))
+        members = members.select("sessions", "conversions", F.inline(F.filter(grown, lambda g: g.isNotNull())))
+        members = members.groupBy("segment", "next", *names).agg(*sums).checkpoint()
         counted = members.groupBy("segment").agg(*sums).where(F.col("conversions") >= enough).checkpoint()
         freed = F.array(*[
-            F.when(F.col(f"segment.{n}").isNotNull(), _segment({n: F.lit(None).cast(cells.schema[n].dataType)}, names)) for n in names
+            F.when(F.col(f"segment.{n}").isNotNull(), _segment({n: free(n)}, names)) for n in names
         ])
         pairs = counted.select("*", F.explode(F.filter(freed, lambda s: s.isNotNull())).alias("wider"))
         compared = pairs.join(wider.select(
@@ -82,7 +92,7 @@ def find_conversion_segments(rows: DataFrame, top: int = TOP_SEGMENTS, names: li
             enough = max(1, -(-int(reached.least) // (sessions - conversions)))
         wider = counted
         kept = counted.where(F.col("conversions") >= enough).select("segment")
-        members = members.join(kept, "segment", "left_semi").checkpoint()
+        members = members.join(kept, "segment", "left_semi")
     rank = F.row_number().over(Window.orderBy(*order)).cast("long")  # over ``top`` rows
     return with_rate(best.withColumn("rank", rank)).select(
         "rank", "segment.*", "sessions", "conversions", "conversion_rate", (F.col("excess").cast("double") / sessions).alias("extra_conversions")

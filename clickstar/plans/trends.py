@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from clickstar.functions.columns import safe_ratio, utc_date
 from clickstar.plans.deliveries import DELIVERY_ORDER, current_sessions
 from clickstar.plans.ingest import landed_sessions
 
+# Executors get this module's functions with each task, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Sums of costs closer than this are equal.
 TIE = 1e-9
 PERIODS = "traffic_type int, first_date date, last_date date, sessions long, conversions long, conversion_rate double"

@@ -9,15 +9,20 @@ restarted query takes up again.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clickstar.functions.columns import local_micros
 
+# Executors get this module's functions with each task, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WAIT = 24 * 3_600_000_000  # microseconds
 VIEW, PURCHASE = "view", "purchase"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
