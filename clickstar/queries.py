@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.plans import (
+    contacts,
     deliveries,
     drift,
     features,
@@ -538,6 +539,20 @@ def train_with_visitor_history(spark: SparkSession, folder: str) -> DataFrame:
     return refits.refit_with_history(run.split, keys, visitor_history(spark, folder), base, job_dir(spark, "history-models"))
 
 
+def refit_and_promote_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models refitted with requests whose outcome is known, and which of old and new now serves."""
+    run = lifecycle.training_run(spark, folder)
+    requests = lifecycle.staged_scoring_rows(lifecycle.read_scoring(spark, folder))
+    outcomes = read_scoring_outcomes(spark, table_path(folder, "scoring_outcomes"))
+    return refits.refit_and_promote(run.split.where("not is_test"), requests, outcomes, run.model_dir, job_dir(spark, "refitted-models"))
+
+
+def rank_visitors_to_contact(spark: SparkSession, folder: str) -> DataFrame:
+    """Known visitors, ranked by their chance to buy within the next 30 days."""
+    visitors = read_session_visitors(spark, table_path(folder, "session_visitors"))
+    return contacts.rank_visitors(_exports(spark, folder), visitors, job_dir(spark, "contacts"))
+
+
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """k-fold cross-validation over a small grid for both classifiers."""
     return models.cross_validate(lifecycle.model_rows(spark, folder))

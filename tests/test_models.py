@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from clickstar import queries as q
-from clickstar.plans import lifecycle, models
+from clickstar.plans import lifecycle, models, refits
+from clickstar.session import run_dir
+from clickstar.sources.exports import read_scoring_outcomes, table_path
 
 
 def test_forest_importances_are_a_distribution(spark, sf001):
@@ -90,3 +94,32 @@ def test_cross_validation_reports_every_fold(spark, sf001):
     assert {r.model for r in found if r.chosen} == set(models.MODEL_NAMES)
     for row in found:
         assert len(row.fold_roc_auc) == 2 and sum(row.fold_roc_auc) / 2 == pytest.approx(row.mean_roc_auc)
+
+
+def test_refitted_models_serve_only_where_they_rank_better(spark, sf001):
+    run = lifecycle.training_run(spark, sf001)
+    requests = lifecycle.staged_scoring_rows(lifecycle.read_scoring(spark, sf001))
+    outcomes = read_scoring_outcomes(spark, table_path(sf001, "scoring_outcomes"))
+    folder = run_dir(spark, "refitted")
+    rows = refits.refit_and_promote(run.split.where("not is_test"), requests, outcomes, run.model_dir, folder).collect()
+    assert sorted(r.model for r in rows) == sorted(models.MODEL_NAMES)
+
+    border = dt.datetime(2026, 12, 15)
+    scored = {r.request_id for r in lifecycle.score_requests(lifecycle.read_scoring(spark, sf001), run.fitted.pipelines).collect() if r.lr_score is not None}
+    received = {r.request_id: r.received_at for r in requests.select("request_id", "received_at").collect()}
+    labels = {"true": 1, "1": 1, "false": 0, "0": 0}
+    known = [r for r in outcomes.collect() if r.request_id in scored and (r.Revenue or "").lower() in labels]
+    test = [r.request_id for r in known if received[r.request_id] >= border]
+    new = [r for r in known if received[r.request_id] < border and r.known_at < border]
+    serving = refits.models_in_service(spark, folder)
+    refitted = models.load_models(f"{folder}/models")
+    actual = {r.request_id: labels[r.Revenue.lower()] for r in known}
+    for r in rows:
+        assert (r.new_rows, r.test_rows) == (len(new), len(test)) and new and test
+        assert r.promoted == (r.refitted_roc_auc > r.present_roc_auc)
+        for name, pipelines in (("present", run.fitted.pipelines), ("refitted", refitted)):
+            scores = {x.request_id: x.score for x in models.score(pipelines[r.model], requests).collect() if x.request_id in test}
+            pairs = [(scores[a] > scores[b]) + (scores[a] == scores[b]) / 2 for a in test for b in test if actual[a] > actual[b]]
+            assert r[f"{name}_roc_auc"] == pytest.approx(sum(pairs) / len(pairs))
+        kept = refitted if r.promoted else run.fitted.pipelines
+        assert serving[r.model].stages[-1].uid == kept[r.model].stages[-1].uid
