@@ -53,6 +53,14 @@ def row_groups(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` for a passing column, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
     """``batch`` with columns added, or replaced where a name is taken."""
     kept = [n for n in batch.schema.names if n not in new]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import bound_batches, byte_rows, read_table, schema_with, with_columns
+from clickstar.llm.common import bound_batches, byte_rows, free_name, read_table, schema_with, with_columns
 
 SAMPLE = 400
 STATE = 8
@@ -179,22 +179,23 @@ def identify(df: DataFrame, model: LanguageModel | None, text: str = "text") ->
     have these names are replaced. Ties go to the first language by name.
     """
     bound_batches(df.sparkSession)
+    mark = free_name(df, "legible")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            legible = batch.column("_legible").to_numpy(zero_copy_only=False)
+            legible = batch.column(mark).to_numpy(zero_copy_only=False)
             names, scores = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             if model and legible.any():
                 texts = byte_rows(batch.column(text))
                 chances = model.predict([t for t, ok in zip(texts, legible) if ok])
                 names[legible] = np.array(model.languages, object)[chances.argmax(axis=1)]
                 scores[legible] = chances.max(axis=1)
-            kept = batch.select([n for n in batch.schema.names if n != "_legible"])
+            kept = batch.select([n for n in batch.schema.names if n != mark])
             yield with_columns(kept, {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
 
     schema = schema_with(df, "lang_pred string, score double")
     legible = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return df.withColumn("_legible", legible).mapInArrow(batches, schema)
+    return df.withColumn(mark, legible).mapInArrow(batches, schema)
 
 
 def held_out(key: str = "doc_id") -> Column:

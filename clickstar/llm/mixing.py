@@ -108,8 +108,8 @@ def sampling(
     ``budget`` is the number of tokens to keep; without one, it is as large as
     the target shares allow (see ``largest_budget``).
     Rows without tokens belong to no share and have probability 1. Repeated
-    rows share their fate; columns that already have the new names are
-    replaced.
+    rows share their fate; a row without a ``key`` is drawn by all its columns.
+    Columns that already have the new names are replaced.
     """
     names = [f"_margin_{m}" for m in margins]
     rows = df.drop("n_tokens", "probability", "selected").withColumns(dict(zip(names, margins.values())) | {"n_tokens": tokens})
@@ -126,7 +126,8 @@ def sampling(
     same = [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in names]
     joined = rows.join(rates, same, "left").drop(*names, *[f"{n}_" for n in names])
     chance = F.coalesce("probability", F.lit(1.0))
-    draw = F.xxhash64(F.lit(seed), F.col(key)) / F.lit(2.0**64) + 0.5
+    drawn_by = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), F.to_json(F.struct(*df.columns)))).otherwise(F.xxhash64(F.lit(seed), F.col(key)))
+    draw = drawn_by / F.lit(2.0**64) + 0.5
     return joined.withColumn("probability", chance).withColumn("selected", draw < F.col("probability"))
 
 

@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import bound_batches, byte_rows, read_table, schema_with, with_columns
+from clickstar.llm.common import bound_batches, byte_rows, free_name, read_table, schema_with, with_columns
 from clickstar.session import shuffle_partitions
 
 LENGTH = 100
@@ -122,7 +122,7 @@ def _anchor_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(batches, "key long, known boolean, doc_id long, run long")
 
 
-def _fragments(marked: DataFrame, text: str, parts: int) -> DataFrame:
+def _fragments(marked: DataFrame, text: str, runs_in: str, parts: int) -> DataFrame:
     """``(part, docs, runs, fragments)``: the text around each marked run, for the task that gets its anchor.
 
     Fragments of a batch that go to one task are compressed together, ordered
@@ -136,7 +136,7 @@ def _fragments(marked: DataFrame, text: str, parts: int) -> DataFrame:
         for batch in rows:
             first: dict[bytes, tuple[int, int]] = {}
             removed = []
-            for doc, text_bytes, runs in zip(*(batch.column(n).to_pylist() for n in ("doc_id", text, "_runs"))):
+            for doc, text_bytes, runs in zip(*(batch.column(n).to_pylist() for n in ("doc_id", text, runs_in))):
                 for run in runs or ():
                     start, count = run >> 16, run & 255
                     fragment = text_bytes[start : start + count + LENGTH - 1]
@@ -292,18 +292,19 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     """
     spark = df.sparkSession
     bound_batches(spark)
+    runs_in, spans_in = free_name(df, "runs"), free_name(df, "spans")
     found = _anchor_rows(df.where("doc_id is not null").select(F.col("doc_id").cast("long"), text))
     often = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    runs = found.withColumn("often", often).where("often").groupBy("doc_id").agg(F.collect_list("run").alias("_runs"))
+    runs = found.withColumn("often", often).where("often").groupBy("doc_id").agg(F.collect_list("run").alias(runs_in))
     parts = shuffle_partitions(spark)
     # Both joins keep all rows and columns of ``df``, so that its texts are shuffled once for both.
-    fragments = _fragments(df.join(runs, "doc_id", "left"), text, parts).repartitionById(parts, F.col("part"))
-    spans = _removed(fragments).groupBy("doc_id").agg(F.collect_list("span").alias("_spans"))
+    fragments = _fragments(df.join(runs, "doc_id", "left"), text, runs_in, parts).repartitionById(parts, F.col("part"))
+    spans = _removed(fragments).groupBy("doc_id").agg(F.collect_list("span").alias(spans_in))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             new: dict[str, list] = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-            for data, packed in zip(byte_rows(batch.column(text)), batch.column("_spans").to_pylist()):
+            for data, packed in zip(byte_rows(batch.column(text)), batch.column(spans_in).to_pylist()):
                 kept, end, count = [], 0, 0
                 for span in sorted(packed or ()):
                     start, stop = span >> 32, span & 0xFFFFFFFF
@@ -315,7 +316,7 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
                 rest = b"".join(kept)
                 for name, value in zip(new, (rest, len(data), len(data) - len(rest), count)):
                     new[name].append(value)
-            rows_kept = batch.select([n for n in batch.schema.names if n != "_spans"])
+            rows_kept = batch.select([n for n in batch.schema.names if n != spans_in])
             yield with_columns(rows_kept, {n: pa.array(v, pa.binary() if n == "kept" else pa.int64()) for n, v in new.items()})
 
     schema = schema_with(df, "kept binary, n_bytes long, n_removed long, n_spans long")

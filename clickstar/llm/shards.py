@@ -57,8 +57,9 @@ def write_shards(
     Tokens are fixed-width ids of ``token_bytes`` bytes; null counts as none.
     The last sequence is filled up with the id ``fill``. Returns the manifest,
     stored beside the shards: one row per sequence with ``slot``, ``shard``,
-    ``byte_offset``, and ``doc_ids``, the documents with tokens in it. An empty
-    table gives no shards and an empty manifest.
+    ``byte_offset``, and ``doc_ids``, the documents with tokens in it. Documents
+    without an id are written but not listed. An empty table gives no shards
+    and an empty manifest.
 
     The table is read twice and must come in the same partitions both times,
     as stored tables do; a task that finds another number of tokens fails.
@@ -123,7 +124,7 @@ def write_shards(
         shard, writer, out, made = None, None, None, []
 
         def manifest() -> pa.RecordBatch:
-            slots, docs = [m[0] for m in made], [sorted(set(m[1])) for m in made]
+            slots, docs = [m[0] for m in made], [sorted({d for d in m[1] if d is not None}) for m in made]
             offsets = [s % per_shard * stride for s in slots]
             columns = [pa.array(slots, pa.int64()), pa.array([s // per_shard for s in slots], pa.int32()), pa.array(offsets, pa.int64()), pa.array(docs, pa.list_(pa.int64()))]
             return pa.RecordBatch.from_arrays(columns, ["slot", "shard", "byte_offset", "doc_ids"])

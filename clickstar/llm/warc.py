@@ -36,16 +36,26 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEADER = re.compile(rb"([\w-]+): ([^\r\n]*)\r\n")
 
 
-def record(page: int, url: str, payload: bytes, digest: str, original: int | None, captured: str) -> bytes:
+def record_id(page: int | None) -> str:
+    return f"<urn:page:{'none' if page is None else page}>"
+
+
+def page_of(name: str) -> int | None:
+    """The page id in a record's id."""
+    page = name.strip("<>").rpartition(":")[2]
+    return None if page == "none" else int(page)
+
+
+def record(page: int | None, url: str, payload: bytes, digest: str, original: int | None, captured: str) -> bytes:
     """One record; with ``original`` it holds the HTTP header only and refers to that page's record."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     kind, refers = "response", ""
     if original is not None:
-        kind, refers = "revisit", f"WARC-Refers-To: <urn:page:{original}>\r\nWARC-Profile: {PROFILE}\r\n"
+        kind, refers = "revisit", f"WARC-Refers-To: {record_id(original)}\r\nWARC-Profile: {PROFILE}\r\n"
     block = http if original is not None else http + payload
     address = re.sub(r"\s+", "%20", (url or "about:blank").strip())
     head = (
-        f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:{page}>\r\nWARC-Date: {captured}\r\n"
+        f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {record_id(page)}\r\nWARC-Date: {captured}\r\n"
         f"WARC-Target-URI: {address}\r\n{refers}WARC-Payload-Digest: sha1:{digest}\r\n"
         f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
     )
@@ -95,7 +105,8 @@ def write_archives(df: DataFrame, folder: str, captured: str = CAPTURED) -> Data
 
     The index has ``page_id``, ``bundle``, ``frame``, ``offset`` in the frame
     and ``length``. Null html is an empty payload, a null url ``about:blank``.
-    Every row gives a record, repeated rows too. Page ids must not be null.
+    Every row gives a record, repeated rows too. A page without an id is always
+    stored in full.
     """
     spark = df.sparkSession
     bound_batches(spark)
@@ -181,13 +192,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 for start, packed, size in frame_bounds(bytes(view[-min(len(view), 1 << 20) :])):
                     for fields, block in parse(unpack.decompress(view[start : start + packed], size)):
                         http, _, payload = block.partition(b"\r\n\r\n")
-                        number = lambda name: int(fields[name].strip("<>").rpartition(":")[2])
                         if fields["warc-type"] == "revisit":
                             length = int(http.rpartition(b" ")[2])
-                            digest, refers = fields["warc-payload-digest"].removeprefix("sha1:"), number("warc-refers-to")
+                            digest, refers = fields["warc-payload-digest"].removeprefix("sha1:"), page_of(fields["warc-refers-to"])
                         else:
                             length, digest, refers = len(payload), hashlib.sha1(payload).hexdigest(), None
-                        found.append((number("warc-record-id"), length, digest, fields["warc-type"], refers))
+                        found.append((page_of(fields["warc-record-id"]), length, digest, fields["warc-type"], refers))
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*found), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
