@@ -99,3 +99,18 @@ def test_a_score_of_one_half_predicts_one(spark):
     row = model.transform(df).select(vector_to_array("probability")[1].alias("p"), "prediction").first()
     assert row["p"] == 0.5 and row["prediction"] == 1.0
     assert model.transform(df.withColumn("features", F.col("features"))).count() == 1
+
+
+def test_sums_are_the_same_from_sparse_and_dense_vectors():
+    import pyarrow as pa
+
+    from clickstar.operators.logistic import _entries, _weighted_products
+
+    kind = pa.struct([("type", pa.int8()), ("size", pa.int32()), ("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])
+    sparse = [{"type": 0, "size": 4, "indices": i, "values": v} for i, v in (([0, 2], [2.0, 1.0]), ([0, 3], [3.0, 1.0]), ([], []))]
+    dense = {"type": 1, "size": 4, "indices": None, "values": [5.0, 0.0, 0.0, 1.0]}
+    x = np.array([[2, 0, 1, 0, 1], [3, 0, 0, 1, 1], [0, 0, 0, 0, 1], [5, 0, 0, 1, 1]], dtype=float)
+    weights = np.array([1.0, 0.5, 2.0, 0.25])
+    for rows in (slice(0, 2), slice(0, 4), slice(3, 4), slice(2, 3)):
+        places, values = _entries(pa.array([*sparse, dense], kind)[rows], 4)
+        assert np.allclose(_weighted_products(places, values, weights[rows], 5), (x[rows] * weights[rows, None]).T @ x[rows])
