@@ -6,8 +6,8 @@ neighbours, addresses spelled with "at" and "dot". Boosted trees score each
 proposal by its form and by the text around it, and those above the threshold
 of their kind are added.
 
-No labelled texts are needed. The trees learn from a sample of documents, with
-the strict finds as positive examples and everything else that is proposed as
+No labelled texts are needed. The trees learn from all documents, with the
+strict finds as positive examples and everything else that is proposed as
 negative ones: a missed address looks like the found ones, so it scores high all
 the same. Thresholds are set on a part of the examples kept out of the fit.
 
@@ -49,8 +49,6 @@ STRICT_HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r
 WIDE_HINTS = {"email": r"(?i)(?:@|\sat\s|[\[(]\s?at\s?[\])])\s?[a-z0-9-]++(?:\.[a-z0-9-]|\s?[\[(]\s?dot|\sdot\s)", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{4}", "phone": "[0-9]{4}"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-# Documents the trees learn from at most, on average; the sample is drawn by their ids.
-SAMPLE_DOCUMENTS = 20_000
 # Part of the added spans, judged by held-out examples, that must be right.
 PRECISION = 0.95
 TREES = 20
@@ -169,29 +167,29 @@ def proposals(texts: DataFrame, text: str) -> DataFrame:
     return cut.withColumns({f"wide_{k}": located(F.col(f"cut_{k}")) for k in KINDS})
 
 
-def fit(docs: DataFrame, key: str = "doc_id") -> Scorer | None:
-    """Learn to score proposals from a sample of about ``SAMPLE_DOCUMENTS`` documents.
+def fit(docs: DataFrame) -> Scorer | None:
+    """Learn to score proposals from the proposals and strict finds of all documents.
 
-    None if the sample has no strict finds or no other proposals.
+    Examples that look alike to the trees are learned from as one, with their
+    number as its weight. None if there are no strict finds or no other proposals.
     """
     shared_dir(docs.sparkSession)
-    share = SAMPLE_DOCUMENTS / max(docs.count(), 1)
-    sample = docs.where(F.xxhash64(key) / F.lit(2.0**64) + 0.5 < share).select(F.coalesce("text", F.lit("")).alias("text"))
-    found = proposals(sample, "text")
+    found = proposals(docs.select(F.coalesce("text", F.lit("")).alias("text")), "text")
     example = lambda k, name, label: F.transform(
-        f"{name}_{k}", lambda s: F.struct(F.lit(k).alias("kind"), features(k, s).alias("inputs"), F.lit(label).alias("label"), F.hash(s).alias("draw"))
+        f"{name}_{k}", lambda s: F.struct(F.lit(k).alias("kind"), features(k, s).alias("inputs"), F.lit(label).alias("label"), (F.hash(s) % 4 == 0).alias("held_out"))
     )
     examples = F.concat(*[example(k, name, label) for k in KINDS for name, label in (("strict", 1.0), ("wide", 0.0))])
-    rows = found.select(F.inline(examples)).checkpoint()
-    held_out = F.col("draw") % 4 == 0
-    learn = rows.where(~held_out).select(array_to_vector("inputs").alias("features"), "label")
+    rows = found.select(F.inline(examples)).groupBy("kind", "inputs", "label", "held_out").agg(F.count("*").alias("number")).checkpoint()
+    learn = rows.where("not held_out").select(array_to_vector("inputs").alias("features"), "label", F.col("number").cast("double").alias("weight"))
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=42).fit(learn)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=42, weightCol="weight").fit(learn)
     scorer = Scorer(tuple(t.toDebugString for t in model.trees), tuple(model.treeWeights), {})
     # Held-out examples by kind and score, in steps of a hundredth.
     step = F.floor(100 * score(scorer, F.col("inputs")))
-    counts = rows.where(held_out).groupBy("kind", step.alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    counts = rows.where("held_out").groupBy("kind", step.alias("step")).agg(
+        F.sum(F.col("label") * F.col("number")).alias("right"), F.sum("number").alias("all")
+    )
     thresholds, sums = {}, {}
     for row in counts.orderBy(F.desc("step")).collect():
         right, total = sums.get(row["kind"], (0, 0))

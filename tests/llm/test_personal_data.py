@@ -82,3 +82,12 @@ def test_trees_add_numbers_that_ran_together(spark, docs):
 
 def test_nothing_is_learned_from_texts_without_finds(spark):
     assert pii.fit(spark.createDataFrame([(1, "no data here"), (2, None)], "doc_id long, text string")) is None
+
+
+def test_every_text_is_learned_from(docs, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii, "proposals", lambda texts, text, real=pii.proposals: seen.append(texts) or real(texts, text))
+    pii.fit(docs.limit(0).unionByName(docs.sparkSession.range(30_000).selectExpr(
+        "id as doc_id", "'nothing' as text", "'' as spans", "'' as row", "'' as cut_email"
+    )))
+    assert seen[0].count() == 30_000
