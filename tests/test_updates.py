@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clickstar import reference_sql
+from clickstar import queries, reference_sql
 from clickstar.plans.updates import WarehouseUpdates
 from clickstar.sources.exports import read_session_exports, table_path
 from tests.compare import assert_same
@@ -57,3 +57,11 @@ def test_only_touched_periods_are_rewritten(spark, sf001, scratch):
     assert before < fact_files(scratch) and updates.fact().count() == sessions
     new = updates.marts().where("traffic_type = 999").first()
     assert (new.sessions, new.conversions) == (1, 1)
+
+
+def test_a_backlog_takes_few_updates(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(queries, "FILES_PER_UPDATE", 1)
+    monkeypatch.setattr(queries, "job_dir", lambda spark, purpose: scratch)
+    marts = queries.update_warehouse(spark, sf001)
+    assert 1 < WarehouseUpdates(spark, scratch).last_batch() <= queries.MOST_UPDATES
+    assert_same(marts, sf001, reference_sql.UPDATE_WAREHOUSE)
