@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from clickstar import queries as q
 from clickstar import schema as S
 from clickstar.plans import refresh, warehouse
 from clickstar.plans.ingest import star_from_folder
-from clickstar.sources import sinks
+from clickstar.sources import exports, sinks
 from clickstar.sources.exports import read_sessions_csv
 
 
@@ -31,6 +33,14 @@ def test_exporter_csv_columns_line_up_by_name(spark, scratch):
     ]
 
 
+def test_only_header_lines_are_normalised(spark, scratch, monkeypatch):
+    # Made-up exporter file for the test.
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("Month,Browser\nMay,3\n")
+    monkeypatch.setattr(exports, "normalized_header", lambda h: F.when(h != "May", F.lower(h)).otherwise(F.raise_error(F.lit("a data line"))))
+    assert list(exports.header_groups(spark, scratch)) == [("month", "browser")]
+
+
 def test_exported_marts_read_back_exactly_and_in_order(spark, sf001, scratch):
     star = star_from_folder(spark, sf001, with_ids=False)
     marts = {name: warehouse.build_mart(star, name) for name in warehouse.MARTS}
