@@ -76,6 +76,20 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert np.allclose(a[0], b[0], atol=1e-10) and abs(a[1] - b[1]) < 1e-10
 
 
+def test_features_are_made_once_for_all_steps(spark):
+    x, y = _data(seed=11)
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def label(value):
+        made.add(1)
+        return value
+
+    df = _frame(spark, x, y).withColumn("label", label("label"))
+    _, _, steps = fit_penalised_logistic(df)
+    assert steps > 2 and len(y) <= made.value < 2 * len(y)
+
+
 def test_model_scores_and_survives_a_save_and_load(spark, scratch):
     x, y = _data(seed=3)
     df = _frame(spark, x, y)
