@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clickstar.operators.forest import forest_stage
+from clickstar.plans import models
 
 
 def test_scores_equal_those_of_mllib(spark, scratch):
@@ -28,3 +29,16 @@ def test_scores_equal_those_of_mllib(spark, scratch):
     assert both.count() == 400
     assert both.agg(F.max(F.abs(F.col("theirs") - F.col("ours")))).first()[0] < 1e-12
     assert list(stage.featureImportances) == list(forest.featureImportances)
+
+
+def test_every_row_takes_part_in_a_large_fit(spark, monkeypatch):
+    monkeypatch.setattr(models, "FOREST_ROWS", 100)
+    # Made up: only rows with one of twelve rare marks convert, and each mark is on five rows of 600.
+    made_up = [(*(float(i // 5 == mark) for mark in range(12)), float(i < 60)) for i in range(600)]
+    marks = [f"m{i}" for i in range(12)]
+    rows = spark.createDataFrame(made_up, ", ".join(f"{c} double" for c in [*marks, "_label"]))
+    rows = VectorAssembler(inputCols=marks, outputCol="features").transform(rows).select("features", "_label")
+    stage = models.fit_forest(rows, 600, max_depth=8)
+    assert len(stage.nodes()["first"]) == models.FOREST_TREES
+    assert all(v > 0 for v in stage.featureImportances)
+    assert abs(sum(stage.featureImportances) - 1) < 1e-9
