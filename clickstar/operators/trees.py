@@ -1,0 +1,207 @@
+"""Growing a random forest: Spark deals the rows to tasks, each of which grows some of the trees.
+
+Every input is cut at up to 31 bounds, found over all rows, and rows travel as
+small arrays of cells (an input and the bin that its value falls into). An
+input that a row does not list is 0. Trees grow level by level, all nodes of a
+level at once, from counts per node and cell.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickstar.operators import logistic
+
+# Executors get this module's functions with each task, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BINS = 32
+
+
+def _bounds(rows: DataFrame, width: int) -> list[np.ndarray]:
+    """Where each input may be split: at 0, and at even steps through its values if others than 0 and 1 occur."""
+    entries = logistic._entries
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                places, values = (a[:, :-1] for a in entries(batch.column("features"), width))
+                other = (values != 0) & (values != 1)
+                yield pa.RecordBatch.from_pydict({"place": pa.array(places[other], pa.int32()), "value": pa.array(values[other])})
+
+    steps = F.percentile_approx("value", [i / (BINS - 1) for i in range(1, BINS - 1)], 1_000)
+    found = rows.select("features").mapInArrow(listed, "place int, value double").groupBy("place").agg(steps.alias("steps"))
+    bounds = [np.zeros(1)] * width
+    for r in found.collect():
+        bounds[r.place] = np.unique([0.0, *r.steps])
+    return bounds
+
+
+def _cells(places: np.ndarray, values: np.ndarray, bounds: list[np.ndarray]) -> np.ndarray:
+    """Each entry's input and bin as one number; a value equal to a bound lies below it."""
+    bins = (values > 0).astype(np.int64)
+    for place in (p for p, b in enumerate(bounds) if len(b) > 1):
+        at = places == place
+        bins[at] = np.searchsorted(bounds[place], values[at])
+    # Fillers get the place after the last input.
+    return (np.minimum(places, len(bounds)) * BINS + bins).astype(np.uint32)
+
+
+def _tried(nodes: int, width: int, tries: int, draw: np.random.Generator) -> np.ndarray:
+    """For each node a random choice of ``tries`` different inputs, as a table of flags."""
+    chosen, node = np.zeros((nodes, width + 1), dtype=bool), np.arange(nodes)
+    for last in range(width - tries, width):
+        pick = draw.integers(0, last + 1, nodes)
+        chosen[node, np.where(chosen[node, pick], last, pick)] = True
+    return chosen
+
+
+def _best_splits(node, places, bins, weight, positive, total, hits, zero_bin, chosen, draw):
+    """The best split of each node that has one: node, input, bin and the impurity it takes away."""
+    width = chosen.shape[1]
+    row, column = np.nonzero(chosen[node[:, None], places])
+    key = (node[row] * width + places[row, column]) * BINS + bins[row, column]
+    order = np.argsort(key)
+    key, row = key[order], row[order]
+    w, p = weight[row], positive[row]
+    if not len(key):
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0),)
+    # Rows that do not list an input have 0 there.
+    first = np.flatnonzero(np.diff(key // BINS, prepend=-1))
+    pair = key[first] // BINS
+    rest_w, rest_p = total[pair // width] - np.add.reduceat(w, first), hits[pair // width] - np.add.reduceat(p, first)
+    some = rest_w > 0
+    key = np.concatenate([key, pair[some] * BINS + zero_bin[pair[some] % width]])
+    order = np.argsort(key)
+    key, w, p = key[order], np.concatenate([w, rest_w[some]])[order], np.concatenate([p, rest_p[some]])[order]
+    # Every input of a node holds all its rows, so that sums run on from input to input.
+    pair, all_w, all_p = key // BINS, np.cumsum(w), np.cumsum(p)
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    sizes = np.diff(np.append(first, len(key)))
+    low_w, low_p = all_w - np.repeat(all_w[first] - w[first], sizes), all_p - np.repeat(all_p[first] - p[first], sizes)
+    ends = np.flatnonzero((key[1:] != key[:-1]) & (pair[1:] == pair[:-1]))
+    pair, low_w, low_p, cut = pair[ends], low_w[ends], low_p[ends], key[ends] % BINS
+    at = pair // width
+    high_w, high_p = total[at] - low_w, hits[at] - low_p
+    mixed = lambda n, k: 2.0 * k * (n - k) / n
+    gain = mixed(total[at], hits[at]) - mixed(low_w, low_p) - mixed(high_w, high_p)
+    useful = np.flatnonzero(gain > 1e-9)
+    # Equal splits are chosen among at random.
+    useful = useful[np.lexsort((gain[useful] * (1 + 1e-9 * draw.random(len(useful))), at[useful]))]
+    best = useful[np.flatnonzero(np.diff(at[useful], append=-1))]
+    return at[best], pair[best] % width, cut[best], gain[best]
+
+
+def grow_tree(cells: np.ndarray, label: np.ndarray, bounds: list[np.ndarray], depth: int, draw: np.random.Generator) -> dict[str, np.ndarray]:
+    """One Gini tree on a bootstrap sample of the rows; a square root of the inputs is tried at each split.
+
+    Returns the nodes level by level: the ``feature`` asked for (-1 in a leaf), its
+    ``bound``, the places of the ``low`` and ``high`` child, the positive ``share`` and the
+    impurity ``gain``.
+    """
+    width, n = len(bounds), len(label)
+    tries = int(np.ceil(np.sqrt(width)))
+    zero_bin = np.array([np.searchsorted(b, 0.0) for b in bounds] + [0])
+    weight = np.bincount(draw.integers(0, n, n), minlength=n)
+    drawn = np.flatnonzero(weight)
+    places, bins = (cells[drawn] // BINS).astype(np.int32), (cells[drawn] % BINS).astype(np.uint8)
+    weight, positive = weight[drawn], weight[drawn] * label[drawn]
+    node, nodes, start, levels = np.zeros(len(drawn), dtype=np.int64), 1, 0, []
+    for level in range(depth + 1):
+        total = np.bincount(node, weight, nodes).astype(np.int64)
+        hits = np.bincount(node, positive, nodes).astype(np.int64)
+        grown = {"feature": np.full(nodes, -1, np.int32), "bound": np.zeros(nodes), "low": np.full(nodes, -1, np.int32),
+                 "high": np.full(nodes, -1, np.int32), "share": hits / total, "gain": np.zeros(nodes)}
+        levels.append(grown)
+        open_nodes = np.flatnonzero((hits > 0) & (hits < total))
+        if level == depth or not len(open_nodes):
+            break
+        number = np.full(nodes, -1)
+        number[open_nodes] = np.arange(len(open_nodes))
+
+        def keep(number):
+            kept = np.flatnonzero(number[node] >= 0)
+            if len(kept) == len(node):
+                return number[node], places, bins, weight, positive
+            return number[node[kept]], places[kept], bins[kept], weight[kept], positive[kept]
+
+        node, places, bins, weight, positive = keep(number)
+        chosen = _tried(len(open_nodes), width, tries, draw)
+        at, feature, cut, gain = _best_splits(
+            node, places, bins, weight, positive, total[open_nodes], hits[open_nodes], zero_bin, chosen, draw
+        )
+        if not len(at):
+            break
+        split, start = open_nodes[at], start + nodes
+        grown["feature"][split], grown["gain"][split] = feature, gain
+        grown["bound"][split] = [bounds[f][c] for f, c in zip(feature, cut)]
+        grown["low"][split] = start + 2 * np.arange(len(at))
+        grown["high"][split] = grown["low"][split] + 1
+        number = np.full(len(open_nodes), -1)
+        number[at] = np.arange(len(at))
+        node, places, bins, weight, positive = keep(number)
+        asked = places == feature[node][:, None]
+        value = np.where(asked.any(axis=1), (bins * asked).max(axis=1), zero_bin[feature][node])
+        node, nodes = 2 * node + (value > cut[node]), 2 * len(at)
+    return {k: np.concatenate([grown[k] for grown in levels]) for k in levels[0]}
+
+
+def grow_forest(rows: DataFrame, shares: int, groups: int, trees: int, depth: int, seed: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Grow ``trees`` trees on ``rows`` of ``features`` and a 0/1 ``_label``; returns nodes and importances.
+
+    Rows are dealt at random into ``shares``, and the trees into ``groups``, one task
+    each. Group ``g`` learns from share ``g % shares``.
+    """
+    width = len(rows.select("features").first()[0])
+    bounds = _bounds(rows, width)
+    entries, cells_of, grow = logistic._entries, _cells, grow_tree
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            places, values = (a[:, :-1] for a in entries(batch.column("features"), width))
+            cells, label = cells_of(places, values, bounds), batch.column("_label").to_numpy().astype(np.uint8)
+            share = batch.column("share").to_numpy()
+            order = np.argsort(share, kind="stable")
+            parts = [p for p in np.split(order, np.flatnonzero(np.diff(share[order])) + 1)]
+            sent = [(g, cells[p].tobytes(), label[p].tobytes()) for p in parts for g in range(share[p[0]], groups, shares)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*sent), (pa.int32(), pa.binary(), pa.binary()))], ["group", "cells", "label"]
+            )
+
+    def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = defaultdict(list)
+        for batch in batches:
+            for group, cells, label in zip(*(batch.column(c).to_pylist() for c in ("group", "cells", "label"))):
+                label = np.frombuffer(label, np.uint8)
+                blocks[group].append((np.frombuffer(cells, np.uint32).reshape(len(label), -1), label))
+        for group, found in blocks.items():
+            most = max(c.shape[1] for c, _ in found)
+            fill = lambda c: np.pad(c, ((0, 0), (0, most - c.shape[1])), constant_values=width * BINS)
+            cells, label = np.concatenate([fill(c) for c, _ in found]), np.concatenate([y for _, y in found])
+            for tree in range(group, trees, groups):
+                nodes = grow(cells, label, bounds, depth, np.random.default_rng([seed, tree]))
+                gains = np.bincount(np.maximum(nodes["feature"], 0), nodes.pop("gain"), width)
+                packed = {k: pa.array([v.tobytes()], pa.binary()) for k, v in nodes.items()}
+                yield pa.RecordBatch.from_pydict({"tree": pa.array([tree], pa.int32()), **packed, "gains": pa.array([gains.tolist()])})
+
+    share = F.floor(F.rand(seed) * shares).cast("int").alias("share")
+    sent = rows.select("features", "_label", share).mapInArrow(dealt, "group int, cells binary, label binary")
+    schema = "tree int, feature binary, bound binary, low binary, high binary, share binary, gains array<double>"
+    found = sorted(sent.repartitionById(groups, F.col("group")).mapInArrow(grown, schema).toArrow().to_pylist(), key=lambda t: t["tree"])
+    types = {"feature": np.int32, "bound": np.float64, "low": np.int32, "high": np.int32, "share": np.float64}
+    nodes = {k: [np.frombuffer(t[k], kind) for t in found] for k, kind in types.items()}
+    first = np.cumsum([0, *(len(f) for f in nodes["feature"][:-1])])
+    # Every tree counts alike.
+    gains = [np.array(t["gains"]) for t in found]
+    importances = sum(g / (g.sum() or 1.0) for g in gains)
+    return {k: np.concatenate(v) for k, v in nodes.items()} | {"first": first}, importances / (importances.sum() or 1.0)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from clickstar.operators.forest import forest_stage
+from clickstar.operators.forest import forest_stage, positive_shares
+from clickstar.operators.trees import _cells, grow_tree
 from clickstar.plans import models
 
 
@@ -42,3 +44,31 @@ def test_every_row_takes_part_in_a_large_fit(spark, monkeypatch):
     assert len(stage.nodes()["first"]) == models.FOREST_TREES
     assert all(v > 0 for v in stage.featureImportances)
     assert abs(sum(stage.featureImportances) - 1) < 1e-9
+
+
+def test_trees_part_rows_that_only_two_inputs_together_tell_apart():
+    draw = np.random.default_rng(5)
+    # Made up: a row converts if exactly one of its number's sign and its mark says so.
+    number, mark = draw.normal(size=600), draw.integers(0, 2, 600)
+    label = ((number > 0) ^ (mark == 1)).astype(np.uint8)
+    bounds = [np.unique([0.0, *np.quantile(number, np.arange(1, 31) / 31)]), np.zeros(1)]
+    # The mark is listed only where it is 1.
+    places, values = np.stack([np.zeros(600, int), np.where(mark == 1, 1, 3)], 1), np.stack([number, mark.astype(float)], 1)
+    grown = [grow_tree(_cells(places, values, bounds), label, bounds, 30, np.random.default_rng(i)) for i in range(9)]
+    first = np.cumsum([0, *(len(t["feature"]) for t in grown[:-1])])
+    nodes = {k: np.concatenate([t[k] for t in grown]) for k in grown[0]} | {"first": first}
+    found = positive_shares(np.stack([number, mark], 1), nodes)
+    assert ((found > 0.5) == label).all()
+    for tree in grown:
+        inner = tree["feature"] >= 0
+        assert set(tree["low"][inner]) | set(tree["high"][inner]) == set(range(1, len(inner)))
+
+
+def test_the_forest_is_grown_by_one_job_and_not_by_one_per_level(spark):
+    rows = spark.createDataFrame([(float(i % 7), float(i % 5), float(i % 3 == 0)) for i in range(300)], "a double, b double, _label double")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).select("features", "_label")
+    spark.sparkContext.setJobGroup("forest", "forest")
+    models.fit_forest(rows, 300)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("forest")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 12
