@@ -11,7 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from clickstar.operators.forest import forest_stage, positive_shares
+from clickstar.operators.forest import forest_stage, positive_shares, walk_table
 from clickstar.operators.trees import _cells, grow_tree
 from clickstar.plans import models
 
@@ -57,7 +57,7 @@ def test_trees_part_rows_that_only_two_inputs_together_tell_apart():
     grown = [grow_tree(_cells(places, values, bounds), label, bounds, 30, np.random.default_rng(i)) for i in range(9)]
     first = np.cumsum([0, *(len(t["feature"]) for t in grown[:-1])])
     nodes = {k: np.concatenate([t[k] for t in grown]) for k in grown[0]} | {"first": first}
-    found = positive_shares(np.stack([number, mark], 1), nodes)
+    found = positive_shares(np.stack([number, mark], 1), walk_table(nodes))
     assert ((found > 0.5) == label).all()
     for tree in grown:
         inner = tree["feature"] >= 0
